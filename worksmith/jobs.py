@@ -453,3 +453,161 @@ def incremental_work_metadata(spark: SparkSession, input_dir: str) -> DataFrame:
         f"{folder}/release",
         f"{folder}/checkpoint",
     )
+
+
+# Reference SQL (DuckDB) of the jobs, over views named after the input tables.
+# Tests compare each job's rows with these.  The enrichment's own SQL lives
+# beside its plan in ``worksmith.plans.works``.
+
+_COLS = works.RELEASE_COLUMNS
+_FLAGS = [c for c in _COLS if c.startswith("is_")]
+_NEW = f"({works.WORK_METADATA_SQL})"
+_SPEC_TYPE_SQL = "CASE type WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'INT64' THEN 'bigint' END"
+
+
+def _within(o: str, b: str) -> str:
+    return f"(19 * {b} < 20 * {o} AND 20 * {o} < 21 * {b})"
+
+
+SCAN_TABLE_SQL = f"SELECT {', '.join(works.LID_COLUMNS)} FROM lid"
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT {', '.join(works.LID_COLUMNS)} FROM lid"
+PROJECT_TO_SCHEMA_SQL = f"SELECT {', '.join(_COLS)} FROM released_metadata"
+
+COLUMN_SPEC_SCHEMA_SQL = f"""
+SELECT position, name, {_SPEC_TYPE_SQL} AS data_type, true AS nullable, description,
+       starts_with(name, 'is_') AS is_flag
+FROM column_spec
+"""
+
+DOCUMENT_RELEASE_SQL = f"SELECT name AS column_name, {_SPEC_TYPE_SQL} AS data_type, description FROM column_spec"
+
+_NEEDED = ", ".join(
+    f"('{t}', '{c}', '{ {'string': 'VARCHAR', 'boolean': 'BOOLEAN', 'bigint': 'BIGINT'}[d.simpleString()] }')"
+    for t, cols in tables.INPUT_COLUMNS.items()
+    for c, d in cols
+)
+INPUT_VALIDATION_SQL = f"""
+WITH need(table_name, column_name, data_type) AS (VALUES {_NEEDED}),
+have AS (SELECT table_name, column_name, data_type FROM information_schema.columns),
+miss AS (
+  SELECT n.table_name,
+         coalesce(list_sort(list(n.column_name) FILTER (WHERE h.column_name IS NULL)), []::VARCHAR[]) AS missing
+  FROM need n LEFT JOIN have h USING (table_name, column_name, data_type)
+  GROUP BY n.table_name
+),
+counts AS ({' UNION ALL '.join(f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in tables.INPUT_COLUMNS)})
+SELECT c.table_name, c.n_rows, len(m.missing) = 0 AS schema_ok, m.missing
+FROM counts c JOIN miss m USING (table_name)
+"""
+
+COUNT_NON_NULL_SQL = " UNION ALL ".join(f"SELECT '{c}' AS column_name, count({c}) AS n FROM released_metadata" for c in _COLS)
+COUNT_TRUE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c}) AS n FROM released_metadata" for c in _FLAGS
+)
+CHECK_UNIQUE_KEY_SQL = """
+SELECT 'unique' AS check_name, 'id' AS column_name, count(DISTINCT id) AS observed, count(id) AS baseline,
+       count(DISTINCT id) = count(id) AS passed
+FROM released_metadata
+"""
+
+_UNIQUE_NEW_SQL = f"""
+SELECT 'unique' AS check_name, 'id' AS column_name, count(DISTINCT id) AS observed, count(id) AS baseline,
+       count(DISTINCT id) = count(id) AS passed
+FROM {_NEW} n
+"""
+_NON_NULL_PAIRS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT count({c}) FROM {_NEW} n) AS observed, "
+    f"(SELECT count({c}) FROM released_metadata) AS baseline"
+    for c in _COLS
+)
+_TRUE_PAIRS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT count(*) FILTER (WHERE {c}) FROM {_NEW} n) AS observed, "
+    f"(SELECT count(*) FILTER (WHERE {c}) FROM released_metadata) AS baseline"
+    for c in _FLAGS
+)
+CHECK_NON_NULL_DRIFT_SQL = f"""
+SELECT 'non_null_drift' AS check_name, column_name, observed, baseline, {_within('observed', 'baseline')} AS passed
+FROM ({_NON_NULL_PAIRS}) p
+"""
+CHECK_POSITIVE_DRIFT_SQL = f"""
+SELECT 'positive_drift' AS check_name, column_name, observed, baseline, {_within('observed', 'baseline')} AS passed
+FROM ({_TRUE_PAIRS}) p
+"""
+VALIDATE_RELEASE_SQL = f"{_UNIQUE_NEW_SQL} UNION ALL {CHECK_NON_NULL_DRIFT_SQL} UNION ALL {CHECK_POSITIVE_DRIFT_SQL}"
+MONTHLY_REFRESH_SQL = VALIDATE_RELEASE_SQL
+FIRST_RELEASE_SQL = _UNIQUE_NEW_SQL
+
+GATE_DECISION_SQL = f"""
+SELECT count(*) AS n_checks, count(*) FILTER (WHERE NOT passed) AS n_failed,
+       count(*) FILTER (WHERE NOT passed) = 0 AS passed,
+       coalesce(list_sort(list(check_name || ':' || column_name) FILTER (WHERE NOT passed)), []::VARCHAR[]) AS failed_checks
+FROM ({VALIDATE_RELEASE_SQL}) r
+"""
+
+DRIFT_SUMMARY_SQL = f"""
+SELECT column_name, kind, new_count, old_count,
+       CASE WHEN old_count <> 0 THEN new_count::DOUBLE / old_count::DOUBLE END AS ratio
+FROM (
+  SELECT column_name, 'non_null' AS kind, observed AS new_count, baseline AS old_count FROM ({_NON_NULL_PAIRS}) a
+  UNION ALL
+  SELECT column_name, 'true' AS kind, observed AS new_count, baseline AS old_count FROM ({_TRUE_PAIRS}) b
+) d
+"""
+
+PROMOTE_RELEASE_SQL = f"""
+WITH report AS ({VALIDATE_RELEASE_SQL}),
+ok AS (SELECT bool_and(passed) AS all_passed FROM report)
+SELECT n.* FROM {_NEW} n, ok WHERE ok.all_passed
+UNION ALL
+SELECT {', '.join('r.' + c for c in _COLS)} FROM released_metadata r, ok WHERE NOT ok.all_passed
+"""
+
+MATERIALIZE_STAGING_SQL = works.WORK_METADATA_SQL
+EXPORT_RELEASE_SQL = works.WORK_METADATA_SQL
+READ_RELEASE_SQL = works.WORK_METADATA_SQL
+INCREMENTAL_WORK_METADATA_SQL = works.WORK_METADATA_SQL
+SNAPSHOT_RELEASE_SQL = f"SELECT n.*, current_date AS snapshot_date FROM {_NEW} n"
+PUBLISH_RELEASE_SQL = f"SELECT '{DEFAULT_VERSION}' AS version, count(*) AS n_rows FROM {_NEW} n"
+
+FANOUT_BY_WORK_SQL = f"""
+SELECT id, count(*) AS n_rows FROM {_NEW} n WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
+
+_KEYED = [
+    ("works", "works", "id"),
+    ("sources", f"({works.CROSSWALK_SQL})", "orig_id"),
+    ("predictions", "predictions", "merged_id"),
+    ("ai_safety_predictions", "ai_safety_predictions", "merged_id"),
+    ("chip_predictions", "chip_predictions", "merged_id"),
+    ("llm_predictions", "llm_predictions", "merged_id"),
+    ("cluster_assignment", "cluster_assignment", "merged_id"),
+    ("lid", f"({works.LANGUAGE_LABELS_SQL})", "id"),
+]
+INPUT_KEY_DUPLICATES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST({key} AS VARCHAR) AS key_value, count(*) AS n_rows "
+    f"FROM {src} t WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2"
+    for name, src, key in _KEYED
+)
+
+_VALUES = [c for c in _COLS if c != "id"]
+RELEASE_DIFF_SQL = f"""
+WITH n AS (SELECT id, count(*) AS n_new, any_value({{ {', '.join(f"'{c}': {c}" for c in _VALUES)} }}) AS v
+           FROM {_NEW} x WHERE id IS NOT NULL GROUP BY id),
+o AS (SELECT id, count(*) AS n_old, any_value({{ {', '.join(f"'{c}': {c}" for c in _VALUES)} }}) AS v
+      FROM released_metadata WHERE id IS NOT NULL GROUP BY id),
+j AS (
+  SELECT coalesce(n.id, o.id) AS id, n.n_new, o.n_old,
+         list_filter([{', '.join(f"CASE WHEN n.v.{c} IS DISTINCT FROM o.v.{c} THEN '{c}' END" for c in _VALUES)}],
+                     x -> x IS NOT NULL) AS differs
+  FROM n FULL OUTER JOIN o ON n.id = o.id
+),
+k AS (
+  SELECT id, differs,
+         CASE WHEN n_old IS NULL THEN 'added' WHEN n_new IS NULL THEN 'removed'
+              WHEN n_new > 1 OR n_old > 1 THEN 'ambiguous'
+              WHEN len(differs) > 0 THEN 'changed' END AS change
+  FROM j
+)
+SELECT id, change, CASE WHEN change = 'changed' THEN differs ELSE []::VARCHAR[] END AS changed_columns
+FROM k WHERE change IS NOT NULL
+"""

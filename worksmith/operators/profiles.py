@@ -265,3 +265,110 @@ def approx_fanout_estimate(release: DataFrame, key: str = "id", rsd: float = 0.0
     return release.agg(
         F.count(F.col(key)).alias("n_rows"), F.approx_count_distinct(F.col(key), rsd).alias("approx_distinct_ids")
     ).select(F.col("n_rows").cast("long"), F.col("approx_distinct_ids").cast("long"))
+
+
+# Reference SQL (DuckDB) of the diagnostics over the stored input tables and
+# the released table, as views named after them.  Tests compare the Spark
+# operators with these.
+
+CROSSWALK_CONFLICTS_SQL = """
+SELECT orig_id, count(DISTINCT merged_id) AS n_merged, count(*) AS n_rows
+FROM sources WHERE dataset = 'primary' AND orig_id IS NOT NULL
+GROUP BY orig_id HAVING count(DISTINCT merged_id) >= 2
+"""
+
+UNLINKED_WORKS_SQL = """
+WITH linked AS (
+  SELECT DISTINCT orig_id FROM sources
+  WHERE dataset = 'primary' AND merged_id IS NOT NULL AND orig_id IS NOT NULL
+),
+unlinked AS (SELECT DISTINCT id FROM works WHERE id IS NOT NULL AND id NOT IN (SELECT orig_id FROM linked)),
+others AS (
+  SELECT orig_id, list_sort(list(DISTINCT dataset) FILTER (WHERE dataset IS NOT NULL)) AS ds
+  FROM sources WHERE dataset IS DISTINCT FROM 'primary' GROUP BY orig_id
+)
+SELECT u.id, coalesce(o.ds, []::VARCHAR[]) AS other_datasets
+FROM unlinked u LEFT JOIN others o ON u.id = o.orig_id
+"""
+
+DANGLING_CROSSWALK_SQL = """
+SELECT s.orig_id, s.merged_id FROM sources s
+WHERE s.dataset = 'primary' AND s.orig_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM works w WHERE w.id = s.orig_id)
+"""
+
+MERGED_GROUP_SIZES_SQL = """
+SELECT merged_id,
+       count(DISTINCT orig_id) FILTER (WHERE dataset = 'primary') AS n_primary_ids,
+       count(*) AS n_source_rows,
+       count(DISTINCT dataset) AS n_datasets
+FROM sources WHERE merged_id IS NOT NULL GROUP BY merged_id
+"""
+
+ATTRIBUTE_COVERAGE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS n_rows, count(*) FILTER (WHERE merged_id IS NULL) AS n_null_keys,
+       count(*) FILTER (WHERE merged_id IN (SELECT merged_id FROM sources
+                                            WHERE dataset = 'primary' AND merged_id IS NOT NULL)) AS n_matched
+FROM {t}"""
+    for t in ["predictions", "ai_safety_predictions", "chip_predictions", "llm_predictions", "cluster_assignment"]
+)
+
+CLUSTER_SIZES_SQL = """
+SELECT cluster_id, count(*) AS n_works, count(*) FILTER (WHERE is_ai) AS n_ai
+FROM released_metadata WHERE cluster_id IS NOT NULL GROUP BY cluster_id
+"""
+
+LANGUAGE_DISTRIBUTION_SQL = """
+SELECT 'title' AS field, title_language AS language, count(*) AS n FROM released_metadata GROUP BY title_language
+UNION ALL
+SELECT 'abstract' AS field, abstract_language AS language, count(*) AS n FROM released_metadata GROUP BY abstract_language
+"""
+
+FLAG_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c}) AS n_true,
+       count(*) FILTER (WHERE NOT {c}) AS n_false, count(*) FILTER (WHERE {c} IS NULL) AS n_null
+FROM released_metadata"""
+    for c in ["is_ai", "is_nlp", "is_cv", "is_robotics", "is_cyber", "is_ai_safety", "is_chip_design_fabrication", "is_llm"]
+)
+
+DATASET_SPELLINGS_SQL = """
+SELECT dataset, count(*) AS n_rows, count(*) FILTER (WHERE merged_id IS NULL) AS n_null_merged,
+       coalesce(dataset = 'primary', false) AS selected
+FROM sources GROUP BY dataset
+"""
+
+LABEL_CONFLICTS_SQL = """
+WITH labels AS (
+  SELECT DISTINCT id,
+         CASE WHEN title_success AND title_reliable THEN lower(title_label) END AS title_language,
+         CASE WHEN abstract_success AND abstract_reliable THEN lower(abstract_label) END AS abstract_language
+  FROM lid
+)
+SELECT id, count(*) AS n_rows,
+       coalesce(list_sort(list(DISTINCT title_language) FILTER (WHERE title_language IS NOT NULL)), []::VARCHAR[])
+         AS title_languages
+FROM labels WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
+
+PREDICTION_CONFLICTS_SQL = """
+WITH counts AS (SELECT merged_id, count(*) AS n_rows FROM predictions WHERE merged_id IS NOT NULL GROUP BY merged_id),
+tuples AS (SELECT DISTINCT merged_id, ai, nlp, cv, robotics, cyber FROM predictions WHERE merged_id IS NOT NULL)
+SELECT c.merged_id, c.n_rows, (SELECT count(*) FROM tuples t WHERE t.merged_id = c.merged_id) AS n_distinct
+FROM counts c WHERE c.n_rows >= 2
+"""
+
+LLM_WITHOUT_SCORES_SQL = """
+SELECT l.merged_id,
+       (SELECT count(DISTINCT s.orig_id) FROM sources s
+        WHERE s.dataset = 'primary' AND s.merged_id = l.merged_id) AS n_primary_ids
+FROM (SELECT DISTINCT merged_id FROM llm_predictions WHERE merged_id IS NOT NULL) l
+WHERE NOT EXISTS (SELECT 1 FROM predictions p WHERE p.merged_id = l.merged_id)
+"""
+
+FLAG_HIERARCHY_VIOLATIONS_SQL = """
+SELECT id, is_ai,
+       list_filter([CASE WHEN is_nlp THEN 'is_nlp' END, CASE WHEN is_cv THEN 'is_cv' END,
+                    CASE WHEN is_robotics THEN 'is_robotics' END], x -> x IS NOT NULL) AS violations
+FROM released_metadata
+WHERE (is_nlp OR is_cv OR is_robotics) AND is_ai IS NOT TRUE
+"""

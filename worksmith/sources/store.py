@@ -186,6 +186,10 @@ class ReleaseStore:
         day = F.regexp_extract(F.col("_metadata.file_path"), r"snapshot_date=(\d{4}-\d{2}-\d{2})", 1)
         return df.withColumn("snapshot_date", F.to_date(day))
 
+    def snapshot_history(self) -> DataFrame:
+        """``(snapshot_date, n_rows)`` of every stored snapshot, repeats counted."""
+        return self.snapshots().groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n_rows"))
+
     # JSON Lines exports ------------------------------------------------------------------
 
     def export_jsonl(self, df: DataFrame, max_rows_per_file: int | None = None) -> str:
