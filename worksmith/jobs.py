@@ -598,7 +598,7 @@ o AS (SELECT id, count(*) AS n_old, any_value({{ {', '.join(f"'{c}': {c}" for c
 j AS (
   SELECT coalesce(n.id, o.id) AS id, n.n_new, o.n_old,
          list_filter([{', '.join(f"CASE WHEN n.v.{c} IS DISTINCT FROM o.v.{c} THEN '{c}' END" for c in _VALUES)}],
-                     x -> x IS NOT NULL) AS differs
+                     lambda x: x IS NOT NULL) AS differs
   FROM n FULL OUTER JOIN o ON n.id = o.id
 ),
 k AS (

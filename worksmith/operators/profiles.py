@@ -368,7 +368,7 @@ WHERE NOT EXISTS (SELECT 1 FROM predictions p WHERE p.merged_id = l.merged_id)
 FLAG_HIERARCHY_VIOLATIONS_SQL = """
 SELECT id, is_ai,
        list_filter([CASE WHEN is_nlp THEN 'is_nlp' END, CASE WHEN is_cv THEN 'is_cv' END,
-                    CASE WHEN is_robotics THEN 'is_robotics' END], x -> x IS NOT NULL) AS violations
+                    CASE WHEN is_robotics THEN 'is_robotics' END], lambda x: x IS NOT NULL) AS violations
 FROM released_metadata
 WHERE (is_nlp OR is_cv OR is_robotics) AND is_ai IS NOT TRUE
 """
