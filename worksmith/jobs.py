@@ -244,6 +244,12 @@ def crosswalk_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.crosswalk_conflicts(_inputs(spark, input_dir)["sources"])
 
 
+def cross_catalog_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Other-catalog records sharing a merged id with each primary work."""
+    inp = _inputs(spark, input_dir)
+    return profiles.cross_catalog_matches(inp["works"], inp["sources"])
+
+
 def input_key_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Join keys occurring more than once in the inputs."""
     inp = _inputs(spark, input_dir)

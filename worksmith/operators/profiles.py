@@ -271,6 +271,41 @@ def approx_fanout_estimate(release: DataFrame, key: str = "id", rsd: float = 0.0
 # the released table, as views named after them.  Tests compare the Spark
 # operators with these.
 
+def cross_catalog_matches(works: DataFrame, sources: DataFrame, dataset: str = PRIMARY) -> DataFrame:
+    """Per spine work: the records of other catalogs that share one of its merged ids.
+
+    Output is ``(id, merged_id, dataset, other_id)``, one row per distinct
+    match.  Every side is deduplicated before the join, so repeated crosswalk
+    rows cannot multiply the result; each merged id still pairs every work
+    that shares it with every other-catalog record of it, which is the
+    answer.  The join is a shuffle on ``merged_id``; an over-merged id with a
+    large share of the records is split across tasks by adaptive execution's
+    skew-join handling instead of landing in one task.
+    """
+    spine = works.where(F.col("id").isNotNull()).select(F.col("id").alias("orig_id")).distinct()
+    primary = (
+        _primary(sources, dataset)
+        .where(F.col("merged_id").isNotNull())
+        .select("orig_id", "merged_id")
+        .distinct()
+        .join(spine, "orig_id", "left_semi")
+    )
+    others = (
+        sources.where((F.col("dataset") != F.lit(dataset)) & F.col("merged_id").isNotNull())
+        .select("merged_id", "dataset", F.col("orig_id").alias("other_id"))
+        .distinct()
+    )
+    return primary.join(others, "merged_id").select(F.col("orig_id").alias("id"), "merged_id", "dataset", "other_id")
+
+
+CROSS_CATALOG_MATCHES_SQL = """
+SELECT DISTINCT p.orig_id AS id, p.merged_id, o.dataset, o.orig_id AS other_id
+FROM sources p
+JOIN works w ON w.id = p.orig_id
+JOIN sources o ON o.merged_id = p.merged_id AND o.dataset <> 'primary'
+WHERE p.dataset = 'primary'
+"""
+
 CROSSWALK_CONFLICTS_SQL = """
 SELECT orig_id, count(DISTINCT merged_id) AS n_merged, count(*) AS n_rows
 FROM sources WHERE dataset = 'primary' AND orig_id IS NOT NULL
