@@ -117,48 +117,70 @@ def validate_release(
     old_cols = set(old.columns)
     old_columns = [c for c in columns if c in old_cols]
     old_flags = [c for c in flags if c in old_cols]
-    new_long = _split_metric(_long_counts(new, columns, flags, key))
-    old_long = _split_metric(_long_counts(old, old_columns, old_flags)) if (old_columns or old_flags) else None
-
-    unique = (
-        new_long.where(F.col("kind").isin(_DISTINCT, _PRESENT))
-        .groupBy()
-        .agg(
-            F.max(F.when(F.col("kind") == _DISTINCT, F.col("n"))).alias("observed"),
-            F.max(F.when(F.col("kind") == _PRESENT, F.col("n"))).alias("baseline"),
+    checks = [(_NN, "non_null_drift", c) for c in columns] + [(_TRUE, "positive_drift", c) for c in flags]
+
+    # One aggregation of the new table, turned into one row per check; the
+    # uniqueness row carries both of its counts.
+    counts = new.agg(
+        *[F.count(F.col(c)).alias(_metric(_NN, c)) for c in columns],
+        *[F.count_if(F.col(c)).alias(_metric(_TRUE, c)) for c in flags],
+        F.count_distinct(F.col(key)).alias(_metric(_DISTINCT, key)),
+        F.count(F.col(key)).alias(_metric(_PRESENT, key)),
+    )
+    row = F.struct(
+        F.lit("unique").alias("check_name"),
+        F.lit(key).alias("column_name"),
+        F.col(_metric(_DISTINCT, key)).cast("long").alias("observed"),
+        F.col(_metric(_PRESENT, key)).cast("long").alias("own_baseline"),
+    )
+    rows = [row] + [
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.lit(c).alias("column_name"),
+            F.col(_metric(kind, c)).cast("long").alias("observed"),
+            F.lit(None).cast("long").alias("own_baseline"),
         )
-        .select(
-            F.lit("unique").alias("check_name"),
-            F.lit(key).alias("column_name"),
-            F.col("observed").cast("long"),
-            F.col("baseline").cast("long"),
-            (F.col("observed") == F.col("baseline")).alias("passed"),
+        for kind, name, c in checks
+    ]
+    new_rows = counts.select(F.inline(F.array(*rows)))
+
+    # One aggregation of the old table, as (check_name, column_name, baseline).
+    old_checks = [(k, n, c) for k, n, c in checks if c in (old_columns if k == _NN else old_flags)]
+    if old_checks:
+        old_wide = old.agg(
+            *[F.count(F.col(c)).alias(_metric(k, c)) if k == _NN else F.count_if(F.col(c)).alias(_metric(k, c)) for k, _, c in old_checks]
         )
-    )
-    parts = [unique]
-    for kind, check_name in ((_NN, "non_null_drift"), (_TRUE, "positive_drift")):
-        new_k = new_long.where(F.col("kind") == kind).select("column_name", F.col("n").alias("observed"))
-        if old_long is None:
-            old_k = new_k.select("column_name", F.lit(None).cast("long").alias("baseline")).where(F.lit(False))
-        else:
-            old_k = old_long.where(F.col("kind") == kind).select("column_name", F.col("n").alias("baseline"))
-        joined = new_k.join(old_k, "column_name", "left")
-        if skip_missing_baseline:
-            joined = joined.where(F.col("baseline").isNotNull())
-        baseline = F.coalesce(F.col("baseline"), F.lit(0))
-        parts.append(
-            joined.select(
-                F.lit(check_name).alias("check_name"),
-                "column_name",
-                F.col("observed").cast("long"),
-                baseline.cast("long").alias("baseline"),
-                within_tolerance(F.col("observed").cast("decimal(38,0)"), baseline.cast("decimal(38,0)"), tolerance).alias("passed"),
+        old_rows = old_wide.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(name).alias("check_name"),
+                            F.lit(c).alias("column_name"),
+                            F.col(_metric(k, c)).cast("long").alias("old_baseline"),
+                        )
+                        for k, name, c in old_checks
+                    ]
+                )
             )
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        joined = new_rows.join(old_rows, ["check_name", "column_name"], "left")
+    else:
+        joined = new_rows.withColumn("old_baseline", F.lit(None).cast("long"))
+
+    is_unique = F.col("check_name") == F.lit("unique")
+    if skip_missing_baseline:
+        joined = joined.where(is_unique | F.col("old_baseline").isNotNull())
+    drift_baseline = F.coalesce(F.col("old_baseline"), F.lit(0).cast("long"))
+    return joined.select(
+        "check_name",
+        "column_name",
+        "observed",
+        F.when(is_unique, F.col("own_baseline")).otherwise(drift_baseline).alias("baseline"),
+        F.when(is_unique, F.col("observed") == F.col("own_baseline"))
+        .otherwise(within_tolerance(F.col("observed").cast("decimal(38,0)"), drift_baseline.cast("decimal(38,0)"), tolerance))
+        .alias("passed"),
+    )
 
 
 def gate_decision(report: DataFrame) -> DataFrame:
