@@ -47,6 +47,11 @@ class PublishError(RuntimeError):
     """The draft did not verify; it was discarded."""
 
 
+SHARD_SCHEMA = T.StructType(
+    [T.StructField("file", T.StringType()), T.StructField("bytes", T.LongType()), T.StructField("rows", T.LongType())]
+)
+
+
 def package_release(df: DataFrame, path: str, max_rows_per_file: int | None = None) -> DataFrame:
     """Write ``df`` as gzipped JSON Lines shards under ``path``; return ``(file, bytes, rows)``.
 
@@ -54,6 +59,8 @@ def package_release(df: DataFrame, path: str, max_rows_per_file: int | None = No
     is computed by a second distributed job that reads the shards back and
     counts lines per file, so ``rows`` is what a consumer will read.  Files
     that hold no rows (an empty task) are removed, as this call created them.
+    The manifest holds one small row per shard, so it is fixed on the driver
+    once the count is done.
     """
     spark = df.sparkSession
     writer = df.write.mode("errorifexists").option("compression", "gzip")
@@ -66,12 +73,15 @@ def package_release(df: DataFrame, path: str, max_rows_per_file: int | None = No
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("file", F.col("bytes").cast("long"), F.col("rows").cast("long"))
     )
+    # One row per shard: the manifest is fixed before empty shards are removed,
+    # so no later action re-lists the folder and misses a deleted file.
+    rows = manifest.collect()
     files = Files(spark)
     listed = {name for name, is_dir, _ in files.children(path) if not is_dir and not name.startswith(("_", "."))}
-    counted = {r["file"] for r in manifest.select("file").collect()}
+    counted = {r["file"] for r in rows}
     for name in sorted(listed - counted):
         files.delete(f"{path.rstrip('/')}/{name}")
-    return manifest
+    return spark.createDataFrame(rows, SHARD_SCHEMA)
 
 
 class Releases:
@@ -143,7 +153,7 @@ class Releases:
         meta = {**inherited, **dict(metadata or {}), "version": version}
         attempt = f"{self.folder}/{version}/attempt-{uuid.uuid4().hex}"
         try:
-            files = package_release(df, f"{attempt}/data", max_rows_per_file).cache()
+            files = package_release(df, f"{attempt}/data", max_rows_per_file)
             expected = df.count()
             total = files.agg(F.sum("rows")).first()[0] or 0
             if total != expected:
@@ -162,7 +172,6 @@ class Releases:
                     [(version, sequence + 1, json.dumps(meta, sort_keys=True), run, None, None, 0)], MANIFEST_SCHEMA
                 )
             manifest.coalesce(1).write.mode("errorifexists").json(f"{attempt}/manifest")
-            files.unpersist()
         except BaseException:
             self.files.delete(attempt)
             raise
