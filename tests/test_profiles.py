@@ -141,3 +141,19 @@ def test_release_diff_brute_force(spark, seed):
     diff = profiles.release_diff(spark.createDataFrame(new, RELEASE), spark.createDataFrame(old, RELEASE), ["id", "x", "y"])
     got = {r["id"]: (r["change"], list(r["changed_columns"])) for r in diff.collect()}
     assert got == brute_diff(new, old)
+
+
+def test_cluster_flag_rates_brute_force(spark):
+    rng = random.Random(9)
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("is_a", T.BooleanType()),
+                           T.StructField("is_b", T.BooleanType()), T.StructField("cluster_id", T.LongType())])
+    rows = [(f"w{i}", rng.choice([True, False, None]), rng.choice([True, None]), rng.choice([0, 0, 0, 1, 2, None]))
+            for i in range(60)]
+    got = {(r["cluster_id"], r["column_name"]): (r["n_rows"], r["n_true"], r["n_null"])
+           for r in profiles.cluster_flag_rates(spark.createDataFrame(rows, schema), ["is_a", "is_b"]).collect()}
+    want = {}
+    for k in {r[3] for r in rows if r[3] is not None}:
+        group = [r for r in rows if r[3] == k]
+        for j, c in ((1, "is_a"), (2, "is_b")):
+            want[(k, c)] = (len(group), sum(r[j] is True for r in group), sum(r[j] is None for r in group))
+    assert got == want

@@ -319,6 +319,11 @@ def flag_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.flag_profile(_released(spark, input_dir), flag_names(_spec(spark, input_dir)))
 
 
+def cluster_flag_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows, true and NULL counts of every production flag within each research cluster."""
+    return profiles.cluster_flag_rates(_released(spark, input_dir), flag_names(_spec(spark, input_dir)))
+
+
 def dataset_spellings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stored dataset names of the crosswalk and which the exact selection takes."""
     return profiles.dataset_spellings(_inputs(spark, input_dir)["sources"])

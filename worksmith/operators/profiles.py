@@ -207,6 +207,33 @@ def flag_profile(release: DataFrame, flags: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def cluster_flag_rates(release: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Per non-NULL cluster and flag: the cluster's rows and its true and NULL counts.
+
+    One grouped aggregation computes every flag's counts per cluster, with
+    map-side partial counts, so a cluster holding a large share of the works
+    still reaches the shuffle as one partial row per map task.  The wide
+    result is then turned into one row per (cluster, flag).
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for c in flags:
+        aggs += [F.count_if(F.col(c)).alias(f"{c}\u0001t"), F.count_if(F.col(c).isNull()).alias(f"{c}\u0001n")]
+    wide = release.where(F.col("cluster_id").isNotNull()).groupBy("cluster_id").agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"`{c}\u0001t`").alias("n_true"),
+                F.col(f"`{c}\u0001n`").alias("n_null"),
+            )
+            for c in flags
+        ]
+    )
+    return wide.select("cluster_id", "n_rows", F.inline(rows)).select(
+        "cluster_id", "column_name", F.col("n_rows").cast("long"), F.col("n_true").cast("long"), F.col("n_null").cast("long")
+    )
+
+
 def dataset_spellings(sources: DataFrame, dataset: str = PRIMARY) -> DataFrame:
     """Per stored dataset value: rows, rows without merged id, and whether the exact selection takes it."""
     return sources.groupBy("dataset").agg(
@@ -366,6 +393,13 @@ FROM released_metadata"""
     for c in ["is_ai", "is_nlp", "is_cv", "is_robotics", "is_cyber", "is_ai_safety", "is_chip_design_fabrication", "is_llm"]
 )
 
+CLUSTER_FLAG_RATES_SQL = " UNION ALL ".join(
+    f"""SELECT cluster_id, '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c}) AS n_true,
+       count(*) FILTER (WHERE {c} IS NULL) AS n_null
+FROM released_metadata WHERE cluster_id IS NOT NULL GROUP BY cluster_id"""
+    for c in ["is_ai", "is_nlp", "is_cv", "is_robotics", "is_cyber", "is_ai_safety", "is_chip_design_fabrication", "is_llm"]
+)
+
 DATASET_SPELLINGS_SQL = """
 SELECT dataset, count(*) AS n_rows, count(*) FILTER (WHERE merged_id IS NULL) AS n_null_merged,
        coalesce(dataset = 'primary', false) AS selected
