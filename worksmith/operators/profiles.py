@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worksmith.operators.skew import split_join
+
 PRIMARY = "primary"
 
 
@@ -305,9 +307,9 @@ def cross_catalog_matches(works: DataFrame, sources: DataFrame, dataset: str = P
     match.  Every side is deduplicated before the join, so repeated crosswalk
     rows cannot multiply the result; each merged id still pairs every work
     that shares it with every other-catalog record of it, which is the
-    answer.  The join is a shuffle on ``merged_id``; an over-merged id with a
-    large share of the records is split across tasks by adaptive execution's
-    skew-join handling instead of landing in one task.
+    answer.  An over-merged id can pair thousands of works with thousands
+    of records, so the join splits each such id over several tasks by its
+    number of output pairs (:func:`worksmith.operators.skew.split_join`).
     """
     spine = works.where(F.col("id").isNotNull()).select(F.col("id").alias("orig_id")).distinct()
     primary = (
@@ -322,7 +324,9 @@ def cross_catalog_matches(works: DataFrame, sources: DataFrame, dataset: str = P
         .select("merged_id", "dataset", F.col("orig_id").alias("other_id"))
         .distinct()
     )
-    return primary.join(others, "merged_id").select(F.col("orig_id").alias("id"), "merged_id", "dataset", "other_id")
+    return split_join(primary, others, "merged_id").select(
+        F.col("orig_id").alias("id"), "merged_id", "dataset", "other_id"
+    )
 
 
 CROSS_CATALOG_MATCHES_SQL = """
