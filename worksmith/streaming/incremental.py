@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from worksmith.operators.enrich import enrich_left
 from worksmith.plans.works import (
     PRIMARY,
     RELEASE_COLUMNS,
@@ -36,9 +37,12 @@ SIDE_KEY = "__side_id"
 def side_table(inputs: Mapping[str, DataFrame], dataset: str = PRIMARY) -> DataFrame:
     """Per work id, every combination of side matches, with NULLs for a side without one.
 
-    A full outer join chain on the work id gives, for each id present in some
-    side, the product over sides of (its matches, or one NULL row) -- the same
-    rows a left-join fold produces for a spine row with that id.
+    The distinct non-NULL ids of all six sides form a spine, and the sides are
+    left-joined onto it by the same fold as the batch release, so each id gets
+    the product over sides of (its matches, or one NULL row) -- the rows a
+    spine row with that id receives in the batch release.  Left joins, unlike
+    a full outer join chain, let adaptive execution split an id that carries
+    a large share of a side's rows.
     """
     crosswalk = primary_crosswalk(inputs["sources"], dataset)
     predictions = inputs["predictions"]
@@ -50,14 +54,12 @@ def side_table(inputs: Mapping[str, DataFrame], dataset: str = PRIMARY) -> DataF
         llm_flags(crosswalk, predictions, inputs["llm_predictions"]),
         cluster_assignments(crosswalk, inputs["cluster_assignment"]),
     ]
-    out = None
-    for side in sides:
-        side = side.where(F.col("id").isNotNull()).withColumnRenamed("id", SIDE_KEY)
-        if out is None:
-            out = side
-        else:
-            out = out.join(side, SIDE_KEY, "full")
-    return out
+    ids = sides[0].select("id")
+    for side in sides[1:]:
+        ids = ids.unionByName(side.select("id"))
+    spine = ids.where(F.col("id").isNotNull()).distinct()
+    out = enrich_left(spine, "id", [(side, "id") for side in sides])
+    return out.withColumnRenamed("id", SIDE_KEY)
 
 
 def enrich_stream(works_stream: DataFrame, sides: DataFrame) -> DataFrame:
