@@ -157,3 +157,10 @@ def test_cluster_flag_rates_brute_force(spark):
         for j, c in ((1, "is_a"), (2, "is_b")):
             want[(k, c)] = (len(group), sum(r[j] is True for r in group), sum(r[j] is None for r in group))
     assert got == want
+
+
+def test_approx_fanout_estimate_is_close_and_rows_exact(spark):
+    ids = [f"w{i}" for i in range(5000)] + [f"w{i}" for i in range(500)] + [None] * 7
+    est = profiles.approx_fanout_estimate(spark.createDataFrame([(i,) for i in ids], WORKS)).first()
+    assert est["n_rows"] == 5500
+    assert abs(est["approx_distinct_ids"] - 5000) <= 5000 * 0.05
