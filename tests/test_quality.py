@@ -132,3 +132,13 @@ def test_checks_scan_each_table_once(spark):
     old = table(spark, [("w1", "en", True, True)])
     plan = quality.validate_release(new, old, COLUMNS, FLAGS)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LogicalRDD") == 2
+
+
+def test_counts_by_group(spark):
+    schema = "day string, id string, lang string, is_a boolean, is_b boolean"
+    rows = [("d1", "w1", "en", True, None), ("d1", "w2", None, False, True), ("d2", "w1", "en", None, None)]
+    got = {(r[0], r[1]): (r[2], r[3]) for r in quality.counts_by(spark.createDataFrame(rows, schema), "day", COLUMNS, FLAGS).collect()}
+    assert got == {
+        ("d1", "id"): (2, None), ("d1", "lang"): (1, None), ("d1", "is_a"): (2, 1), ("d1", "is_b"): (1, 1),
+        ("d2", "id"): (1, None), ("d2", "lang"): (1, None), ("d2", "is_a"): (0, 0), ("d2", "is_b"): (0, 0),
+    }

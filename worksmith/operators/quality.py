@@ -183,6 +183,32 @@ def validate_release(
     )
 
 
+def counts_by(df: DataFrame, group: str, columns: Sequence[str], flags: Sequence[str]) -> DataFrame:
+    """Per value of ``group`` and per column: non-NULL count, and true count for flags.
+
+    ``(group, column_name, n_non_null, n_true)``, with ``n_true`` NULL for a
+    column that is not a flag.  One grouped aggregation computes every count;
+    over stored snapshots with a date column this is the trend of each
+    column across releases, read in one scan.
+    """
+    flag_set = set(flags)
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs += [F.count(F.col(c)).alias(_metric(_NN, c)) for c in columns]
+    aggs += [F.count_if(F.col(c)).alias(_metric(_TRUE, c)) for c in columns if c in flag_set]
+    wide = df.groupBy(group).agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(_metric(_NN, c)).cast("long").alias("n_non_null"),
+                (F.col(_metric(_TRUE, c)) if c in flag_set else F.lit(None)).cast("long").alias("n_true"),
+            )
+            for c in columns
+        ]
+    )
+    return wide.select(group, F.inline(rows))
+
+
 def gate_decision(report: DataFrame) -> DataFrame:
     """One go or no-go row from a check report, naming failing checks in code-point order."""
     failed = F.when(~F.col("passed") | F.col("passed").isNull(), F.concat_ws(":", "check_name", "column_name"))
