@@ -169,3 +169,14 @@ def test_side_table_holds_each_linked_id(spark):
     inputs = small_inputs(spark, 6)
     ids = {r[0] for r in side_table(inputs).select(F.col(side_table(inputs).columns[0])).collect()}
     assert ids == {f"w{i}" for i in range(6)}
+
+
+def test_diff_of_two_published_versions(spark, scratch):
+    releases = Releases(spark, scratch)
+    old = release_rows(6)
+    new = [r for r in old if r[0] != "w0"] + [("w9",) + old[1][1:]]
+    new = [(r[0], "de") + r[2:] if r[0] == "w2" else r for r in new]
+    releases.publish(release_df(spark, old), "1.0.0")
+    releases.publish(release_df(spark, new), "1.1.0")
+    got = {r["id"]: (r["change"], list(r["changed_columns"])) for r in releases.diff("1.1.0", "1.0.0", RELEASE_SCHEMA).collect()}
+    assert got == {"w0": ("removed", []), "w9": ("added", []), "w2": ("changed", ["title_language"])}

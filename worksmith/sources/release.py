@@ -186,3 +186,13 @@ class Releases:
         if not names:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).json([f"{attempt}/data/{n}" for n in names])
+
+    def diff(self, new_version: str, old_version: str, schema: T.StructType, key: str = "id") -> DataFrame:
+        """Per id: added, removed, changed (with its columns) or ambiguous between two published versions.
+
+        Both versions are read from their shards with the declared schema, so
+        the comparison sees what a consumer of each version reads.
+        """
+        from worksmith.operators.profiles import release_diff
+
+        return release_diff(self.read(new_version, schema), self.read(old_version, schema), schema.fieldNames(), key)
