@@ -324,6 +324,12 @@ def cluster_flag_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.cluster_flag_rates(_released(spark, input_dir), flag_names(_spec(spark, input_dir)))
 
 
+def language_flag_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per title language (NULL as its own group), non-NULL and true counts of every production flag."""
+    flags = flag_names(_spec(spark, input_dir))
+    return quality.counts_by(_released(spark, input_dir), "title_language", flags, flags)
+
+
 def dataset_spellings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stored dataset names of the crosswalk and which the exact selection takes."""
     return profiles.dataset_spellings(_inputs(spark, input_dir)["sources"])

@@ -404,6 +404,12 @@ FROM released_metadata WHERE cluster_id IS NOT NULL GROUP BY cluster_id"""
     for c in ["is_ai", "is_nlp", "is_cv", "is_robotics", "is_cyber", "is_ai_safety", "is_chip_design_fabrication", "is_llm"]
 )
 
+LANGUAGE_FLAG_RATES_SQL = " UNION ALL ".join(
+    f"""SELECT title_language, '{c}' AS column_name, count({c}) AS n_non_null, count(*) FILTER (WHERE {c}) AS n_true
+FROM released_metadata GROUP BY title_language"""
+    for c in ["is_ai", "is_nlp", "is_cv", "is_robotics", "is_cyber", "is_ai_safety", "is_chip_design_fabrication", "is_llm"]
+)
+
 DATASET_SPELLINGS_SQL = """
 SELECT dataset, count(*) AS n_rows, count(*) FILTER (WHERE merged_id IS NULL) AS n_null_merged,
        coalesce(dataset = 'primary', false) AS selected
