@@ -164,3 +164,16 @@ def test_approx_fanout_estimate_is_close_and_rows_exact(spark):
     est = profiles.approx_fanout_estimate(spark.createDataFrame([(i,) for i in ids], WORKS)).first()
     assert est["n_rows"] == 5500
     assert abs(est["approx_distinct_ids"] - 5000) <= 5000 * 0.05
+
+
+@pytest.mark.parametrize("seed, k", [(1, 3), (2, 5), (3, 50)])
+def test_crosswalk_fanout_top_brute_force(spark, seed, k):
+    _, sources = messy_crosswalk(seed)
+    got = [tuple(r) for r in profiles.crosswalk_fanout_top(frames(spark, [], sources)[1], k).orderBy("rank").collect()]
+    sizes = []
+    for m in {m for _, m, _ in sources if m is not None}:
+        group = [(o, d) for o, mm, d in sources if mm == m]
+        sizes.append((m, len({o for o, d in group if d == "primary" and o is not None}), len(group),
+                      len({d for _, d in group if d is not None})))
+    sizes.sort(key=lambda s: (-s[1], -s[2], s[0]))
+    assert got == [(i + 1, *s) for i, s in enumerate(sizes[:k])]

@@ -297,6 +297,11 @@ def merged_group_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.merged_group_sizes(_inputs(spark, input_dir)["sources"])
 
 
+def crosswalk_fanout_top(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The twenty merged ids shared by the most primary works, ranked."""
+    return profiles.crosswalk_fanout_top(_inputs(spark, input_dir)["sources"])
+
+
 def attribute_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows, NULL keys and reached rows of each attribute table."""
     inp = _inputs(spark, input_dir)

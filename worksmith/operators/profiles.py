@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from worksmith.operators.skew import split_join
 
@@ -140,6 +141,30 @@ def merged_group_sizes(sources: DataFrame, dataset: str = PRIMARY) -> DataFrame:
     )
 
 
+def crosswalk_fanout_top(sources: DataFrame, k: int = 20, dataset: str = PRIMARY) -> DataFrame:
+    """The ``k`` merged ids shared by the most primary works: where release fan-out comes from.
+
+    Ranked by distinct primary works, then source rows, then merged id, so
+    ties at the cut are broken the same way every run.  The ranking is a
+    distributed top-k: each partition keeps its best ``k`` group rows and
+    only those are merged, so no partition or the driver sees more than
+    ``k`` rows per task.
+    """
+    top = merged_group_sizes(sources, dataset).orderBy(
+        F.col("n_primary_ids").desc(), F.col("n_source_rows").desc(), F.col("merged_id").asc()
+    ).limit(k)
+    return top.select(
+        F.row_number()
+        .over(Window.orderBy(F.col("n_primary_ids").desc(), F.col("n_source_rows").desc(), F.col("merged_id").asc()))
+        .cast("long")
+        .alias("rank"),
+        "merged_id",
+        F.col("n_primary_ids").cast("long"),
+        F.col("n_source_rows").cast("long"),
+        F.col("n_datasets").cast("long"),
+    )
+
+
 def attribute_coverage(sources: DataFrame, tables: Mapping[str, DataFrame], dataset: str = PRIMARY) -> DataFrame:
     """Per attribute table: rows, NULL keys, and rows whose merged id reaches a primary work."""
     reached = (
@@ -371,6 +396,12 @@ SELECT merged_id,
 FROM sources WHERE merged_id IS NOT NULL GROUP BY merged_id
 """
 
+CROSSWALK_FANOUT_TOP_SQL = f"""
+SELECT row_number() OVER (ORDER BY n_primary_ids DESC, n_source_rows DESC, merged_id) AS rank, *
+FROM ({MERGED_GROUP_SIZES_SQL}) g
+ORDER BY n_primary_ids DESC, n_source_rows DESC, merged_id LIMIT 20
+"""
+
 ATTRIBUTE_COVERAGE_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, count(*) AS n_rows, count(*) FILTER (WHERE merged_id IS NULL) AS n_null_keys,
        count(*) FILTER (WHERE merged_id IN (SELECT merged_id FROM sources
