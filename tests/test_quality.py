@@ -142,3 +142,11 @@ def test_counts_by_group(spark):
         ("d1", "id"): (2, None), ("d1", "lang"): (1, None), ("d1", "is_a"): (2, 1), ("d1", "is_b"): (1, 1),
         ("d2", "id"): (1, None), ("d2", "lang"): (1, None), ("d2", "is_a"): (0, 0), ("d2", "is_b"): (0, 0),
     }
+
+
+def test_reconcile_counts_copies_and_nulls(spark):
+    a = table(spark, [("w1", "en", True, None), ("w1", "en", True, None), (None, None, None, None), ("w2", "fr", False, True)])
+    b = table(spark, [("w1", "en", True, None), (None, None, None, None), ("w2", "fr", False, False)])
+    got = {tuple(r) for r in quality.reconcile(a, b, COLUMNS).collect()}
+    assert got == {("w1", "en", True, None, 2, 1), ("w2", "fr", False, True, 1, 0), ("w2", "fr", False, False, 0, 1)}
+    assert quality.reconcile(a, a, COLUMNS).count() == 0

@@ -405,6 +405,16 @@ def export_release(spark: SparkSession, input_dir: str) -> DataFrame:
     return store.read_export(_schema(spark, input_dir))
 
 
+def export_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Export the new release, read the shards back and list rows whose copies differ; empty when sound."""
+    store = _store(spark)
+    store.write_staging(_release(spark, input_dir))
+    staged = store.staging()
+    store.export_jsonl(staged, EXPORT_ROWS_PER_FILE)
+    schema = _schema(spark, input_dir)
+    return quality.reconcile(staged, store.read_export(schema), schema.fieldNames())
+
+
 def package_release(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the release as gzipped JSON Lines shards; return the manifest of files."""
     store = _store(spark)
@@ -586,6 +596,10 @@ SELECT {', '.join('r.' + c for c in _COLS)} FROM released_metadata r, ok WHERE N
 
 MATERIALIZE_STAGING_SQL = works.WORK_METADATA_SQL
 EXPORT_RELEASE_SQL = works.WORK_METADATA_SQL
+EXPORT_RECONCILIATION_SQL = f"""
+SELECT {', '.join(_COLS)}, CAST(0 AS BIGINT) AS n_expected, CAST(0 AS BIGINT) AS n_actual
+FROM released_metadata WHERE false
+"""
 READ_RELEASE_SQL = works.WORK_METADATA_SQL
 INCREMENTAL_WORK_METADATA_SQL = works.WORK_METADATA_SQL
 SNAPSHOT_RELEASE_SQL = f"SELECT n.*, current_date AS snapshot_date FROM {_NEW} n"

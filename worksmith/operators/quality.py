@@ -209,6 +209,25 @@ def counts_by(df: DataFrame, group: str, columns: Sequence[str], flags: Sequence
     return wide.select(group, F.inline(rows))
 
 
+def reconcile(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows whose number of copies differs between two tables: ``columns..., n_expected, n_actual``.
+
+    Both tables are tagged and unioned, then grouped by every column, so
+    NULLs compare equal and a repeated row counts each copy.  An empty result
+    means the two hold the same rows.  It is one aggregation with map-side
+    partial counts; no join is needed, and a row repeated many times reaches
+    the shuffle as one partial count per map task.
+    """
+    side = "__side"
+    both = expected.select(*columns, F.lit(0).alias(side)).unionByName(actual.select(*columns, F.lit(1).alias(side)))
+    return (
+        both.groupBy(*columns)
+        .agg(F.count_if(F.col(side) == 0).alias("n_expected"), F.count_if(F.col(side) == 1).alias("n_actual"))
+        .where(F.col("n_expected") != F.col("n_actual"))
+        .select(*columns, F.col("n_expected").cast("long"), F.col("n_actual").cast("long"))
+    )
+
+
 def gate_decision(report: DataFrame) -> DataFrame:
     """One go or no-go row from a check report, naming failing checks in code-point order."""
     failed = F.when(~F.col("passed") | F.col("passed").isNull(), F.concat_ws(":", "check_name", "column_name"))
