@@ -177,3 +177,23 @@ def test_crosswalk_fanout_top_brute_force(spark, seed, k):
                       len({d for _, d in group if d is not None})))
     sizes.sort(key=lambda s: (-s[1], -s[2], s[0]))
     assert got == [(i + 1, *s) for i, s in enumerate(sizes[:k])]
+
+
+def test_flag_transitions_brute_force(spark):
+    rng = random.Random(11)
+    schema = "id string, is_a boolean, is_b boolean"
+
+    def rows():
+        return [(rng.choice([f"w{i}" for i in range(25)] + [None]), rng.choice([True, False, None]),
+                 rng.choice([True, None])) for _ in range(40)]
+
+    new, old = rows(), rows()
+    got = {tuple(r[:3]): r[3] for r in profiles.flag_transitions(
+        spark.createDataFrame(new, schema), spark.createDataFrame(old, schema), ["is_a", "is_b"]).collect()}
+    once_new = {k: r for k, r in ((r[0], r) for r in new) if k is not None and sum(x[0] == k for x in new) == 1}
+    once_old = {k: r for k, r in ((r[0], r) for r in old) if k is not None and sum(x[0] == k for x in old) == 1}
+    want = Counter()
+    for k in set(once_new) & set(once_old):
+        for j, c in ((1, "is_a"), (2, "is_b")):
+            want[(c, once_old[k][j], once_new[k][j])] += 1
+    assert got == dict(want)

@@ -280,6 +280,12 @@ def release_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.release_diff(_release(spark, input_dir), _released(spark, input_dir), cols)
 
 
+def flag_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Works per flag and (production value, new value) pair, for ids once in each release."""
+    flags = flag_names(_spec(spark, input_dir))
+    return profiles.flag_transitions(_release(spark, input_dir), _released(spark, input_dir), flags)
+
+
 def unlinked_works(spark: SparkSession, input_dir: str) -> DataFrame:
     """Spine works without a usable primary link, with the datasets that name them."""
     inp = _inputs(spark, input_dir)
@@ -596,6 +602,16 @@ SELECT {', '.join('r.' + c for c in _COLS)} FROM released_metadata r, ok WHERE N
 
 MATERIALIZE_STAGING_SQL = works.WORK_METADATA_SQL
 EXPORT_RELEASE_SQL = works.WORK_METADATA_SQL
+FLAG_TRANSITIONS_SQL = f"""
+WITH n AS (SELECT id, any_value({{ {', '.join(f"'{c}': {c}" for c in _FLAGS)} }}) AS v
+           FROM {_NEW} x WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1),
+o AS (SELECT id, any_value({{ {', '.join(f"'{c}': {c}" for c in _FLAGS)} }}) AS v
+      FROM released_metadata WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1),
+p AS (SELECT n.v AS nv, o.v AS ov FROM n JOIN o USING (id))
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, ov.{c} AS old_value, nv.{c} AS new_value, count(*) AS n_works FROM p GROUP BY ALL"
+    for c in _FLAGS
+)
 EXPORT_RECONCILIATION_SQL = f"""
 SELECT {', '.join(_COLS)}, CAST(0 AS BIGINT) AS n_expected, CAST(0 AS BIGINT) AS n_actual
 FROM released_metadata WHERE false

@@ -99,6 +99,41 @@ def release_diff(new: DataFrame, old: DataFrame, columns: Sequence[str], key: st
     )
 
 
+def flag_transitions(new: DataFrame, old: DataFrame, flags: Sequence[str], key: str = "id") -> DataFrame:
+    """Per flag: how many works went from each old value to each new value (true, false or NULL).
+
+    Only ids with exactly one row in each release are compared, since a
+    repeated id has no single old or new value.  Each side is grouped by id
+    first, so the join is one row per id and side; the transitions are then
+    counted by one small grouped aggregation with map-side partial counts.
+    """
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return (
+            df.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.count(F.lit(1)).alias(f"n_{tag}"), F.first(F.struct(*flags)).alias(tag))
+            .where(F.col(f"n_{tag}") == 1)
+        )
+
+    pairs = side(new, "new").join(side(old, "old"), key)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"old.{c}").alias("old_value"),
+                F.col(f"new.{c}").alias("new_value"),
+            )
+            for c in flags
+        ]
+    )
+    return (
+        pairs.select(F.inline(rows))
+        .groupBy("column_name", "old_value", "new_value")
+        .agg(F.count(F.lit(1)).cast("long").alias("n_works"))
+    )
+
+
 def unlinked_works(works: DataFrame, sources: DataFrame, dataset: str = PRIMARY) -> DataFrame:
     """Distinct spine ids with no primary link that has a merged id, and the datasets that name them."""
     linked = (
