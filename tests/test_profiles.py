@@ -197,3 +197,48 @@ def test_flag_transitions_brute_force(spark):
         for j, c in ((1, "is_a"), (2, "is_b")):
             want[(c, once_old[k][j], once_new[k][j])] += 1
     assert got == dict(want)
+
+
+def test_language_transitions_brute_force(spark):
+    rng = random.Random(13)
+    schema = "id string, title_language string, abstract_language string"
+    langs = ["en", "de", "fr", None]
+
+    def rows():
+        return [(rng.choice([f"w{i}" for i in range(25)] + [None]), rng.choice(langs), rng.choice(langs))
+                for _ in range(45)]
+
+    new, old = rows(), rows()
+    got = {tuple(r[:3]): r[3] for r in profiles.language_transitions(
+        spark.createDataFrame(new, schema), spark.createDataFrame(old, schema)).collect()}
+    once_new = {r[0]: r for r in new if r[0] is not None and sum(x[0] == r[0] for x in new) == 1}
+    once_old = {r[0]: r for r in old if r[0] is not None and sum(x[0] == r[0] for x in old) == 1}
+    want = Counter()
+    for k in set(once_new) & set(once_old):
+        for j, c in ((1, "title_language"), (2, "abstract_language")):
+            if once_old[k][j] != once_new[k][j]:
+                want[(c, once_old[k][j], once_new[k][j])] += 1
+    assert want and got == dict(want)
+
+
+def test_cluster_churn_brute_force(spark):
+    rng = random.Random(17)
+    schema = "id string, cluster_id bigint"
+
+    def rows():
+        # Cluster 0 holds most works, as an oversized cluster would; ids and clusters repeat and go NULL.
+        out = [(rng.choice([f"w{i}" for i in range(30)] + [None]), rng.choice([0, 0, 0, 1, 2, None]))
+               for _ in range(50)]
+        return out + out[:5]
+
+    new, old = rows(), rows()
+    got = {r["cluster_id"]: tuple(r[1:]) for r in profiles.cluster_churn(
+        spark.createDataFrame(new, schema), spark.createDataFrame(old, schema)).collect()}
+    new_pairs = {r for r in new if r[0] is not None}
+    old_pairs = {r for r in old if r[0] is not None}
+    want = {}
+    for k in {c for _, c in new_pairs | old_pairs}:
+        n = {i for i, c in new_pairs if c == k}
+        o = {i for i, c in old_pairs if c == k}
+        want[k] = (len(o), len(n), len(n & o), len(n - o), len(o - n))
+    assert got == want

@@ -286,6 +286,16 @@ def flag_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.flag_transitions(_release(spark, input_dir), _released(spark, input_dir), flags)
 
 
+def language_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Works per language field whose label changed between production and the new build, by (old, new) label."""
+    return profiles.language_transitions(_release(spark, input_dir), _released(spark, input_dir))
+
+
+def cluster_churn(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Works per research cluster before and after the new build, and how many stayed, joined or left."""
+    return profiles.cluster_churn(_release(spark, input_dir), _released(spark, input_dir))
+
+
 def unlinked_works(spark: SparkSession, input_dir: str) -> DataFrame:
     """Spine works without a usable primary link, with the datasets that name them."""
     inp = _inputs(spark, input_dir)
@@ -612,6 +622,27 @@ p AS (SELECT n.v AS nv, o.v AS ov FROM n JOIN o USING (id))
     f"SELECT '{c}' AS column_name, ov.{c} AS old_value, nv.{c} AS new_value, count(*) AS n_works FROM p GROUP BY ALL"
     for c in _FLAGS
 )
+_LANGS = ["title_language", "abstract_language"]
+LANGUAGE_TRANSITIONS_SQL = f"""
+WITH n AS (SELECT id, any_value({{ {', '.join(f"'{c}': {c}" for c in _LANGS)} }}) AS v
+           FROM {_NEW} x WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1),
+o AS (SELECT id, any_value({{ {', '.join(f"'{c}': {c}" for c in _LANGS)} }}) AS v
+      FROM released_metadata WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1),
+p AS (SELECT n.v AS nv, o.v AS ov FROM n JOIN o USING (id))
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, ov.{c} AS old_value, nv.{c} AS new_value, count(*) AS n_works FROM p "
+    f"WHERE ov.{c} IS DISTINCT FROM nv.{c} GROUP BY ALL"
+    for c in _LANGS
+)
+CLUSTER_CHURN_SQL = f"""
+WITH n AS (SELECT DISTINCT id, cluster_id FROM {_NEW} x WHERE id IS NOT NULL),
+o AS (SELECT DISTINCT id, cluster_id FROM released_metadata WHERE id IS NOT NULL),
+p AS (SELECT coalesce(n.cluster_id, o.cluster_id) AS cluster_id, n.id IS NOT NULL AS in_new, o.id IS NOT NULL AS in_old
+      FROM n FULL JOIN o ON n.id = o.id AND n.cluster_id IS NOT DISTINCT FROM o.cluster_id)
+SELECT cluster_id, count_if(in_old) AS n_old, count_if(in_new) AS n_new, count_if(in_old AND in_new) AS n_stayed,
+       count_if(NOT in_old) AS n_joined, count_if(NOT in_new) AS n_left
+FROM p GROUP BY cluster_id
+"""
 EXPORT_RECONCILIATION_SQL = f"""
 SELECT {', '.join(_COLS)}, CAST(0 AS BIGINT) AS n_expected, CAST(0 AS BIGINT) AS n_actual
 FROM released_metadata WHERE false

@@ -99,20 +99,22 @@ def release_diff(new: DataFrame, old: DataFrame, columns: Sequence[str], key: st
     )
 
 
-def flag_transitions(new: DataFrame, old: DataFrame, flags: Sequence[str], key: str = "id") -> DataFrame:
-    """Per flag: how many works went from each old value to each new value (true, false or NULL).
+def value_transitions(new: DataFrame, old: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
+    """Per column: how many works went from each old value to each new value, NULL included.
 
     Only ids with exactly one row in each release are compared, since a
     repeated id has no single old or new value.  Each side is grouped by id
     first, so the join is one row per id and side; the transitions are then
     counted by one small grouped aggregation with map-side partial counts.
+    The columns must share one type, since their values meet in one column.
     """
+    cols = list(columns)
 
     def side(df: DataFrame, tag: str) -> DataFrame:
         return (
             df.where(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.count(F.lit(1)).alias(f"n_{tag}"), F.first(F.struct(*flags)).alias(tag))
+            .agg(F.count(F.lit(1)).alias(f"n_{tag}"), F.first(F.struct(*cols)).alias(tag))
             .where(F.col(f"n_{tag}") == 1)
         )
 
@@ -124,7 +126,7 @@ def flag_transitions(new: DataFrame, old: DataFrame, flags: Sequence[str], key:
                 F.col(f"old.{c}").alias("old_value"),
                 F.col(f"new.{c}").alias("new_value"),
             )
-            for c in flags
+            for c in cols
         ]
     )
     return (
@@ -134,6 +136,55 @@ def flag_transitions(new: DataFrame, old: DataFrame, flags: Sequence[str], key:
     )
 
 
+def flag_transitions(new: DataFrame, old: DataFrame, flags: Sequence[str], key: str = "id") -> DataFrame:
+    """Per flag: how many works went from each production value to each new value (true, false or NULL)."""
+    return value_transitions(new, old, flags, key)
+
+
+def language_transitions(
+    new: DataFrame, old: DataFrame, fields: Sequence[str] = ("title_language", "abstract_language"), key: str = "id"
+) -> DataFrame:
+    """Per language field: works whose label changed, by (old label, new label); NULL counts as a label.
+
+    A label appearing or disappearing (NULL on one side) is a change, since
+    it means detection started or stopped being reliable for that work.
+    """
+    return value_transitions(new, old, fields, key).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def cluster_churn(new: DataFrame, old: DataFrame, key: str = "id", cluster: str = "cluster_id") -> DataFrame:
+    """Per research cluster: works in it before and after, and how many stayed, joined or left.
+
+    Membership is the set of distinct (id, cluster) pairs of each release, so
+    a work counts once per cluster even when its id repeats; a work with a
+    NULL cluster is in the NULL group (unassigned), and rows with a NULL id
+    are left out.  Both sides are unioned and grouped by (id, cluster) in one
+    shuffle, keyed by the id as well, so a cluster holding a third of the
+    works is still spread over all tasks; the per-cluster totals are a
+    second grouped aggregation with map-side partial sums.
+    """
+
+    def side(df: DataFrame, in_new: int) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).select(
+            key, cluster, F.lit(in_new).alias("in_new"), F.lit(1 - in_new).alias("in_old")
+        )
+
+    pairs = (
+        side(new, 1)
+        .unionByName(side(old, 0))
+        .groupBy(key, cluster)
+        .agg(F.max("in_new").alias("in_new"), F.max("in_old").alias("in_old"))
+    )
+    both = (F.col("in_new") == 1) & (F.col("in_old") == 1)
+    return pairs.groupBy(cluster).agg(
+        F.sum("in_old").cast("long").alias("n_old"),
+        F.sum("in_new").cast("long").alias("n_new"),
+        F.count_if(both).cast("long").alias("n_stayed"),
+        F.count_if(F.col("in_old") == 0).cast("long").alias("n_joined"),
+        F.count_if(F.col("in_new") == 0).cast("long").alias("n_left"),
+    )
+
+
 def unlinked_works(works: DataFrame, sources: DataFrame, dataset: str = PRIMARY) -> DataFrame:
     """Distinct spine ids with no primary link that has a merged id, and the datasets that name them."""
     linked = (
