@@ -242,3 +242,34 @@ def test_cluster_churn_brute_force(spark):
         o = {i for i, c in old_pairs if c == k}
         want[k] = (len(o), len(n), len(n & o), len(n - o), len(o - n))
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [19, 23])
+def test_new_work_coverage_brute_force(spark, seed):
+    rng = random.Random(seed)
+    schema = "id string, lang string, is_a boolean, is_b boolean"
+
+    def rows(ids):
+        return [(rng.choice(ids + [None]), rng.choice(["en", None]), rng.choice([True, False, None]),
+                 rng.choice([True, None])) for _ in range(40)]
+
+    old = rows([f"w{i}" for i in range(20)])
+    new = rows([f"w{i}" for i in range(35)])
+    new += new[:4]
+    got = {r["column_name"]: tuple(r[1:]) for r in profiles.new_work_coverage(
+        spark.createDataFrame(new, schema), spark.createDataFrame(old, schema),
+        ["id", "lang", "is_a", "is_b"], ["is_a", "is_b"]).collect()}
+    known = {r[0] for r in old}
+    added = [r for r in new if r[0] is not None and r[0] not in known]
+    want = {"lang": (len(added), sum(r[1] is not None for r in added), None)}
+    for j, c in ((2, "is_a"), (3, "is_b")):
+        want[c] = (len(added), sum(r[j] is not None for r in added), sum(r[j] is True for r in added))
+    assert added and got == want
+
+
+def test_new_work_coverage_without_new_works(spark):
+    schema = "id string, is_a boolean"
+    same = [("w1", True), ("w2", None)]
+    got = profiles.new_work_coverage(
+        spark.createDataFrame(same, schema), spark.createDataFrame(same, schema), ["id", "is_a"], ["is_a"]).collect()
+    assert [tuple(r) for r in got] == [("is_a", 0, 0, 0)]

@@ -296,6 +296,13 @@ def cluster_churn(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.cluster_churn(_release(spark, input_dir), _released(spark, input_dir))
 
 
+def new_work_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows, non-NULL and true counts per release column over the works new since production."""
+    spec = _spec(spark, input_dir)
+    cols = [c[0] for c in spec_columns(spec)]
+    return profiles.new_work_coverage(_release(spark, input_dir), _released(spark, input_dir), cols, flag_names(spec))
+
+
 def unlinked_works(spark: SparkSession, input_dir: str) -> DataFrame:
     """Spine works without a usable primary link, with the datasets that name them."""
     inp = _inputs(spark, input_dir)
@@ -643,6 +650,16 @@ SELECT cluster_id, count_if(in_old) AS n_old, count_if(in_new) AS n_new, count_i
        count_if(NOT in_old) AS n_joined, count_if(NOT in_new) AS n_left
 FROM p GROUP BY cluster_id
 """
+NEW_WORK_COVERAGE_SQL = f"""
+WITH a AS (SELECT * FROM {_NEW} n WHERE id IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM released_metadata r WHERE r.id = n.id))
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count({c}) AS n_non_null, "
+    + (f"count_if({c})" if c in _FLAGS else "CAST(NULL AS BIGINT)")
+    + " AS n_true FROM a"
+    for c in _COLS
+    if c != "id"
+)
 EXPORT_RECONCILIATION_SQL = f"""
 SELECT {', '.join(_COLS)}, CAST(0 AS BIGINT) AS n_expected, CAST(0 AS BIGINT) AS n_actual
 FROM released_metadata WHERE false

@@ -185,6 +185,42 @@ def cluster_churn(new: DataFrame, old: DataFrame, key: str = "id", cluster: str
     )
 
 
+def new_work_coverage(
+    new: DataFrame, old: DataFrame, columns: Sequence[str], flags: Sequence[str], key: str = "id"
+) -> DataFrame:
+    """Per release column, over the rows of works new since production: rows, non-NULL and true counts.
+
+    A work is new when its id is in no production row.  A new work often
+    lacks classifier output until the classifiers catch up, so a low
+    non-NULL share here, against a normal one overall, points at the
+    inputs rather than at the enrichment.  ``n_true`` is NULL for columns
+    that are not flags.  Production ids are made distinct before the
+    anti join, with map-side partial deduplication, so a repeated id costs
+    one row in the join; the join keeps that hash partitioning on the id,
+    and all counts come from one aggregation.
+    """
+    known = old.select(key).where(F.col(key).isNotNull()).distinct()
+    added = new.where(F.col(key).isNotNull()).join(known, key, "left_anti")
+    values = [c for c in columns if c != key]
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs += [F.count(F.col(c)).alias(f"{c}\u0001n") for c in values]
+    aggs += [F.count_if(F.col(c)).alias(f"{c}\u0001t") for c in flags]
+    wide = added.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"`{c}\u0001n`").cast("long").alias("n_non_null"),
+                (F.col(f"`{c}\u0001t`") if c in flags else F.lit(None)).cast("long").alias("n_true"),
+            )
+            for c in values
+        ]
+    )
+    return wide.select(F.col("n_rows").cast("long"), F.inline(rows)).select(
+        "column_name", "n_rows", "n_non_null", "n_true"
+    )
+
+
 def unlinked_works(works: DataFrame, sources: DataFrame, dataset: str = PRIMARY) -> DataFrame:
     """Distinct spine ids with no primary link that has a merged id, and the datasets that name them."""
     linked = (
