@@ -11,9 +11,9 @@ Only distinct sets are compared:
 1. The sets that share a band form a bucket.  Each is compared with the
    bucket's smallest id, and confirmed pairs are joined into components.
 2. A bucket whose sets now lie in several components may still hide a link.
-   Shingles that no other set of these buckets has bound each set's similarity
-   from above, and only pairs that the bound allows are compared.  Large groups
-   of copies are thereby resolved without listing all their pairs.
+   Small bitmaps of the sets bound each pair's similarity from above, and only
+   pairs that the bound allows are compared.  Large groups of copies are thereby
+   resolved without listing all their pairs.
 
 Every link is confirmed on the full sets.
 """
@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 32
 BAND_VALUES = 4
+PARITY_BITS = 1024
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -67,6 +70,12 @@ def signature_bands(shingles: np.ndarray) -> np.ndarray:
     return mix((mix(extremes).reshape(BANDS, BAND_VALUES) * weights).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """``PARITY_BITS`` bits in words of 64: each tells whether an odd number of shingles falls on it."""
+    counts = np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, bands = [], [], []
@@ -93,7 +102,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles.view(np.int64) for shingles in shingle_sets(batch.column("text"))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"]
+            [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64())),
+             pa.array([parity_bitmap(shingles) for shingles in sets], pa.list_(pa.int64()))],
+            names=["id", "shingles", "parity"],
         )
 
 
@@ -124,34 +135,26 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of different components that share a bucket and could still be similar enough.
 
-    A shingle that no other open set has cannot lie in an intersection, so a
-    pair's intersection is at most the smaller count of shared shingles.
+    Two sets differ in at least as many elements as their parity bitmaps
+    differ in bits, and similar sets of ``n`` and ``m`` elements differ in at
+    most ``(n + m) (1 - s) / (1 + s)``.
     """
     members = (
         members.join(groups.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = stored(members.join(several.where("low < high").select("bucket"), "bucket"), "open-buckets")
-    open_sets = sets.join(members.select("id").distinct(), "id")
-    alone = (
-        open_sets.select("id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
-        .where("n = 1").groupBy("id").agg(F.count(F.lit(1)).alias("alone"))
-    )
-    bounds = (
-        open_sets.select("id", F.size("shingles").cast("long").alias("size"))
-        .join(alone, "id", "left")
-        .select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
-        .where(100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("size"))
-    )
-    members = stored(members.join(bounds, "id"), "open-members")
+    members = members.join(several.where("low < high").select("bucket"), "bucket")
+    members = stored(members.join(sets.select("id", "parity", F.size("shingles").alias("size")), "id"), "open-buckets")
     one, two = members.alias("one"), members.alias("two")
-    common = F.least("one.shared", "two.shared")
+    differing = reduce(
+        add, (F.bit_count(F.get("one.parity", F.lit(k)).bitwiseXOR(F.get("two.parity", F.lit(k)))) for k in range(PARITY_BITS // 64))
+    )
     return (
         one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.id") < F.col("two.id"))
                  & (F.col("one.component") != F.col("two.component"))
-                 & (100 * common >= SIMILARITY_PERCENT * (F.col("one.size") + F.col("two.size") - common)))
+                 & ((100 + SIMILARITY_PERCENT) * differing
+                    <= (100 - SIMILARITY_PERCENT) * (F.col("one.size") + F.col("two.size"))))
         .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
     )
 
@@ -179,7 +182,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     sets = stored(
         documents.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id").mapInArrow(
-            _sets, "id long, shingles array<long>"
+            _sets, "id long, shingles array<long>, parity array<long>"
         ).dropDuplicates(["id"]),
         "shingle-sets",
     )
