@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from worksmith.llm.storage import stored
-from worksmith.llm.words import alphanumeric_bytes, find_words, hash_runs, hash_words, text_blocks
+from worksmith.llm.words import alphanumeric_bytes, find_words, hash_runs, hash_words, merged_spans, text_blocks
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -125,17 +125,6 @@ def _shingle_counter(block: Broadcast) -> Callable:
     return count
 
 
-def merged_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Sorted spans without overlaps that cover the same positions."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(end, out[-1][1])
-        else:
-            out.append((start, end))
-    return out
-
-
 def _marker(block: Broadcast, columns: list[str]) -> Callable:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
