@@ -172,7 +172,7 @@ proprietary      | reserved   | copyright(?: c)? (?:[0-9]{4} )?(?:[^ ]+ ){0,6}al
 
 # Words that point to some license without telling which.
 MENTIONS = r"""
-unknown-license  | license    | (?:licensed|released|distributed|available) under (?:the |an? )?(?:terms of (?:the |an? )?)?(?:[^ ]+ ){1,8}?licen[cs]e(?: version [0-9]+(?: [0-9]+)?)?
+unknown-license  | under      | (?:licensed|released|distributed|available) under (?:the |an? )?(?:terms of (?:the |an? )?)?(?:[^ ]+ ){1,8}?licen[cs]e(?: version [0-9]+(?: [0-9]+)?)?
 open-source      | open       | open source license
 creative-commons | commons    | creative commons license
 gpl              | general    | (?:gnu )?general public license
