@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.conftest import DOCUMENTS, prose
+from llm.conftest import DOCUMENTS, prose
 from worksmith.llm import contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tests.llm.conftest import DOCUMENTS
+from llm.conftest import DOCUMENTS
 from worksmith.llm.language import identify_languages, learn_profiles
 
 SYLLABLES = {"one": ["ba", "do", "gé", "ti"], "two": ["shr", "akk", "ol", "ум"], "three": ["xi", "wen", "ö", "ng"]}

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.llm.conftest import DOCUMENTS
+from llm.conftest import DOCUMENTS
 from worksmith.llm.license_rules import BASE_PHRASES, license_rules
 from worksmith.llm.licenses import GATE, license_statements
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.conftest import DOCUMENTS, prose
+from llm.conftest import DOCUMENTS, prose
 from worksmith.llm.mixing import due_time, mix, source_targets, training_order
 
 

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.llm.conftest import DOCUMENTS, prose
+from llm.conftest import DOCUMENTS, prose
 from worksmith.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 

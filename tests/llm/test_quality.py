@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.llm.conftest import DOCUMENTS, prose
+from llm.conftest import DOCUMENTS, prose
 from worksmith.llm.quality import drop_low_quality, fit_quality, isotonic, score_quality
 
 

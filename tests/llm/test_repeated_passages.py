@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.conftest import DOCUMENTS, prose
+from llm.conftest import DOCUMENTS, prose
 from worksmith.llm import repeated_passages
 from worksmith.llm.repeated_passages import LENGTH, remove_repeated_passages
 
