@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import RELEASE_SCHEMA, SPEC, make_inputs, multiset
 from worksmith.plans import refresh
 from worksmith.plans.works import RELEASE_COLUMNS, work_metadata
+from worksmith.sources.catalog import ManagedTableError, document_table, table_description
 from worksmith.sources.release import Releases, VersionExistsError, package_release
 from worksmith.sources.store import MissingTableError, ReleaseStore
 from worksmith.streaming.incremental import run_incremental, side_table
@@ -180,3 +181,61 @@ def test_diff_of_two_published_versions(spark, scratch):
     releases.publish(release_df(spark, new), "1.1.0")
     got = {r["id"]: (r["change"], list(r["changed_columns"])) for r in releases.diff("1.1.0", "1.0.0", RELEASE_SCHEMA).collect()}
     assert got == {"w0": ("removed", []), "w9": ("added", []), "w2": ("changed", ["title_language"])}
+
+
+def test_snapshots_keep_a_column_that_older_ones_lack(spark, scratch):
+    store = ReleaseStore(spark, scratch)
+    store.write_snapshot(release_df(spark, release_rows(2)).drop("is_llm"), dt.date(2024, 1, 25))
+    store.write_snapshot(release_df(spark, release_rows(3)), dt.date(2024, 2, 25))
+    for rows in (store.snapshots(), store.snapshots(RELEASE_SCHEMA)):
+        assert set(rows.columns) == {*RELEASE_SCHEMA.fieldNames(), "snapshot_date"}
+        assert rows.count() == 5 and rows.where("snapshot_date = '2024-01-25' and is_llm is null").count() == 2
+
+
+def test_a_second_staging_or_export_leaves_no_earlier_files(spark, scratch):
+    store = ReleaseStore(spark, scratch)
+    for n in (9, 2):
+        store.write_staging(release_df(spark, release_rows(n)))
+        store.export_jsonl(store.staging(), 1)
+    assert len(os.listdir(f"{scratch}/export")) == len(os.listdir(f"{scratch}/staging")) == 1
+    assert store.read_export(RELEASE_SCHEMA).count() == 2
+
+
+def test_documented_table_moves_and_a_managed_one_is_left_alone(spark, scratch):
+    schema = type(RELEASE_SCHEMA)([type(f)(f.name, f.dataType, True, {"comment": f"It's {f.name}"}) for f in RELEASE_SCHEMA])
+    store = ReleaseStore(spark, scratch)
+    name = f"documented_{os.path.basename(scratch).replace('-', '_')}"
+    for n in (4, 2):
+        columns = document_table(spark, name, store.promote(release_df(spark, release_rows(n))), schema, f"Release of {n}")
+        assert spark.table(name).count() == n and table_description(spark, name) == f"Release of {n}"
+        assert {r.column_name: r.description for r in columns.collect()}["is_ai"] == "It's is_ai"
+    managed = f"{name}_managed"
+    spark.range(3).write.saveAsTable(managed)
+    with pytest.raises(ManagedTableError):
+        document_table(spark, managed, store.production_path(), schema, "x")
+    assert spark.table(managed).count() == 3
+
+
+def test_a_rejected_run_passes_once_its_inputs_are_corrected(spark, scratch):
+    refresh.refresh_release(spark, small_inputs(spark, 200), SPEC, scratch, "1.0.0", dt.date(2024, 3, 25), bootstrap=True)
+    day = dt.date(2024, 4, 25)
+    with pytest.raises(refresh.ReleaseRejected):
+        refresh.refresh_release(spark, small_inputs(spark, 260), SPEC, scratch, "1.1.0", day)
+    refresh.refresh_release(spark, small_inputs(spark, 201), SPEC, scratch, "1.1.0", day)
+    assert ReleaseStore(spark, scratch).production().count() == 201
+
+
+def test_a_published_version_stops_the_run_before_promotion(spark, scratch):
+    refresh.refresh_release(spark, small_inputs(spark, 200), SPEC, scratch, "1.0.0", dt.date(2024, 3, 25), bootstrap=True)
+    with pytest.raises(VersionExistsError):
+        refresh.refresh_release(spark, small_inputs(spark, 201), SPEC, scratch, "1.0.0", dt.date(2024, 4, 25))
+    assert ReleaseStore(spark, scratch).production().count() == 200
+
+
+def test_a_failed_check_is_reported_and_leaves_production(spark, scratch):
+    store = ReleaseStore(spark, scratch)
+    store.promote(release_df(spark, release_rows(3)))
+    report = spark.createDataFrame([("unique", "id", 1, 0, False)], refresh.REPORT_SCHEMA)
+    with pytest.raises(refresh.ReleaseRejected, match="unique:id"):
+        refresh.promote_if_passed(store, release_df(spark, release_rows(9)), report)
+    assert store.production().count() == 3

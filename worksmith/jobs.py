@@ -12,6 +12,7 @@ the session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,8 +183,8 @@ def cluster_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def work_metadata(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The twelve-column release table from the eight inputs."""
-    return works.work_metadata(_inputs(spark, input_dir))
+    """The twelve-column release table from the eight inputs, stored as staging and read back."""
+    return materialize_staging(spark, input_dir)
 
 
 # Counts and checks -----------------------------------------------------------------------
@@ -395,12 +396,18 @@ def materialize_staging(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def promote_release(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Stage, check against production and promote only if every check passed; return production."""
+    """Stage, check against production and promote only if every check passed; return production.
+
+    A rejected release is logged as an error with its failing checks.
+    """
     store = _store_with_production(spark, input_dir)
     store.write_staging(_release(spark, input_dir))
     staged = store.staging()
     report = refresh.check_staging(staged, store.production(), _schema(spark, input_dir))
-    refresh.promote_if_passed(store, staged, report)
+    try:
+        refresh.promote_if_passed(store, staged, report)
+    except refresh.ReleaseRejected as rejected:
+        logging.getLogger(__name__).error("%s", rejected)
     return store.production()
 
 
@@ -409,7 +416,7 @@ def snapshot_release(spark: SparkSession, input_dir: str) -> DataFrame:
     store = _store(spark)
     store.write_staging(_release(spark, input_dir))
     store.write_snapshot(store.staging(), _run_date())
-    return store.snapshots()
+    return store.snapshots(_schema(spark, input_dir))
 
 
 def document_release(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from worksmith.functions.spec import flag_names, project_to_schema, release_sche
 from worksmith.operators.quality import DEFAULT_TOLERANCE, validate_release
 from worksmith.plans.works import PRIMARY, work_metadata
 from worksmith.sources.catalog import document_table
-from worksmith.sources.release import Releases
+from worksmith.sources.release import Releases, VersionExistsError
 from worksmith.sources.store import Files, ReleaseStore
 from worksmith.sources.tables import require_valid_inputs
 
@@ -142,17 +142,22 @@ def refresh_release(
             raise ReleaseRejected(spark.createDataFrame([], REPORT_SCHEMA), ["no production table; run with bootstrap=True"])
         report = check_staging(staged, production, schema, tolerance=tolerance, skip_missing_baseline=bootstrap)
         report_rows = [list(r) for r in report.collect()]
-        state.put("check", report_rows)
     report = spark.createDataFrame([tuple(r) for r in report_rows], REPORT_SCHEMA)
     failed = sorted(f"{r[0]}:{r[1]}" for r in report_rows if r[4] is not True)
     if failed:
+        # A rerun, perhaps with corrected inputs, stages and checks anew.
+        state.put("stage", None)
         if on_reject == "return":
             return report
         raise ReleaseRejected(report, failed)
+    state.put("check", report_rows)
     if done("check"):
         return report
 
     if state.get("promote") is None:
+        releases = Releases(spark, store.root)
+        if releases.published_attempt(version) is not None and releases.run_of(version) != state.folder:
+            raise VersionExistsError(f"version {version!r} is already published; production was not replaced")
         state.put("promote", store.promote(staged))
     if done("promote"):
         return report
@@ -182,13 +187,12 @@ def refresh_release(
     return report
 
 
-def promote_if_passed(store: ReleaseStore, staged: DataFrame, report: DataFrame) -> bool:
-    """Promote ``staged`` only when every report row passed; return whether it was promoted."""
-    failed = report.where("passed IS NOT TRUE").count()
+def promote_if_passed(store: ReleaseStore, staged: DataFrame, report: DataFrame) -> None:
+    """Promote ``staged`` if every report row passed; raise :class:`ReleaseRejected` otherwise."""
+    failed = [f"{r.check_name}:{r.column_name}" for r in report.where("passed IS NOT TRUE").collect()]
     if failed:
-        return False
+        raise ReleaseRejected(report, sorted(failed))
     store.promote(staged)
-    return True
 
 
 def rollback_production(store: ReleaseStore, day: dt.date) -> DataFrame:

@@ -59,12 +59,19 @@ class Files:
         return [(s.getPath().getName(), bool(s.isDirectory()), int(s.getLen())) for s in fs.listStatus(p)]
 
     def write_text(self, path: str, text: str) -> None:
-        fs, p = self._fs(path)
-        out = fs.create(p, True)
+        """Write a small file at once: readers see the old content or the whole new one."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        fs, draft = self._fs(f"{path}.draft")
+        out = fs.create(draft, True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        rename = getattr(hadoop, "Options$Rename")
+        overwrite = self.spark.sparkContext._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        target = fs.makeQualified(hadoop.Path(path))
+        hadoop.FileContext.getFileContext(target.toUri(), self._conf).rename(fs.makeQualified(draft), target, overwrite)
 
     def read_text(self, path: str) -> str:
         fs, p = self._fs(path)
@@ -116,6 +123,7 @@ class ReleaseStore:
         self.staging_gens = Generations(self.files, f"{self.root}/staging")
         self.production_gens = Generations(self.files, f"{self.root}/production")
         self.export_gens = Generations(self.files, f"{self.root}/export")
+        self._made: list[str] = []
 
     # Tables stored as Parquet generations -------------------------------------------------
 
@@ -124,6 +132,13 @@ class ReleaseStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def _clear_superseded(self, gens: Generations) -> None:
+        """Delete the generations before the current one that this store object wrote itself."""
+        current = gens.current()
+        for path in [p for p in self._made if p.startswith(f"{gens.folder}/") and p != current]:
+            self.files.delete(path)
+            self._made.remove(path)
+
     def _read(self, gens: Generations, what: str) -> DataFrame:
         path = gens.current()
         if path is None:
@@ -131,8 +146,14 @@ class ReleaseStore:
         return self.spark.read.parquet(path)
 
     def write_staging(self, df: DataFrame) -> str:
-        """Store ``df`` as the new staging table and return its location."""
-        return self._write(self.staging_gens, df)
+        """Store ``df`` as the new staging table and return its location.
+
+        An earlier staging table that this object wrote is deleted afterwards.
+        """
+        path = self._write(self.staging_gens, df)
+        self._made.append(path)
+        self._clear_superseded(self.staging_gens)
+        return path
 
     def staging(self) -> DataFrame:
         return self._read(self.staging_gens, "staging")
@@ -176,13 +197,18 @@ class ReleaseStore:
         return self.spark.read.parquet(path)
 
     def snapshots(self, schema: T.StructType | None = None) -> DataFrame:
-        """All current snapshot rows with a ``snapshot_date`` column, read in one scan."""
+        """All current snapshot rows with a ``snapshot_date`` column, read in one scan.
+
+        A column that some snapshots lack is NULL there.  The columns are those
+        of ``schema``, or all that any snapshot has.
+        """
         paths = [self._snapshot_gens(day).current() for day in self.snapshot_dates()]
         if not paths:
             if schema is None:
                 raise MissingTableError(f"no snapshots under {self.root}")
             return self.spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("snapshot_date", T.DateType())]))
-        df = self.spark.read.parquet(*paths)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", "true")
+        df = reader.parquet(*paths)
         day = F.regexp_extract(F.col("_metadata.file_path"), r"snapshot_date=(\d{4}-\d{2}-\d{2})", 1)
         return df.withColumn("snapshot_date", F.to_date(day))
 
@@ -196,13 +222,16 @@ class ReleaseStore:
         """Write ``df`` as sharded JSON Lines into a new export generation; return its folder.
 
         Each task writes its own shards.  Readers of the current export see only
-        this export's shards: earlier exports sit in older generations.
+        this export's shards: earlier exports sit in older generations, of which
+        those that this object wrote are deleted afterwards.
         """
         path = self.export_gens.next_path()
         writer = df.write.mode("errorifexists")
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
         writer.json(path)
+        self._made.append(path)
+        self._clear_superseded(self.export_gens)
         return path
 
     def export_path(self) -> str | None:
