@@ -35,9 +35,10 @@ def test_each_source_comes_near_its_target_and_reruns_agree(documents):
 
 
 def test_training_order_repeats_whole_documents(spark, documents):
-    frame = documents([prose(k, 5) for k in range(30)] + [None], size=F.lit("mine"), target=F.lit(1))
+    frame = documents([prose(k, 5) for k in range(30)] + [None], size=F.lit("mine"), mixed_id=F.lit(1), **{"a.b": F.lit(1)})
     got = training_order(frame).collect()
     assert training_order(frame).columns == [*frame.columns, "training_time"]
     assert [r.training_time for r in got] == sorted(r.training_time for r in got)
     assert all(r.text is not None for r in got)
+    assert training_order(frame.withColumn("training_time", F.lit(9))).collect() == got
     assert training_order(spark.createDataFrame([], DOCUMENTS)).count() == 0

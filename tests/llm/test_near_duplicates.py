@@ -46,7 +46,7 @@ def test_groups_match_all_pairs_around_the_threshold(documents):
 
 
 def test_kept_rows_keep_their_columns(documents):
-    frame = documents([prose(1, 50), prose(1, 50), None, None], component_id=F.lit("mine"), kept=F.lit(7))
+    frame = documents([prose(1, 50), prose(1, 50), None, None], component_id=F.lit("mine"), kept=F.lit(7), **{"a.b": F.lit(1)})
     got = drop_near_duplicates(frame)
     assert got.columns == frame.columns
     assert sorted(r.doc_id for r in got.collect()) == [0, 2, 3]

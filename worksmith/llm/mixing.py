@@ -120,10 +120,14 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def training_order(documents: DataFrame) -> DataFrame:
     """Every copy of ``documents`` that the mix takes, with its due time as ``training_time``, in training order.
 
-    Rows that repeat a ``doc_id`` are taken at the same times.
+    Rows that repeat a ``doc_id`` are taken at the same times.  A column
+    ``training_time`` of an earlier order is replaced.
     """
+    documents = documents.drop("training_time")
     times = mix(documents).where(F.size("times") > 0).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.first("times").alias("mixed_times"))
-    taken = documents.join(times, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return taken.select(*[documents[c] for c in documents.columns], F.explode("mixed_times").alias("training_time")).orderBy(
-        "training_time", "doc_id"
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    return (
+        rows.join(times, F.col("document.doc_id").eqNullSafe(F.col("mixed_id")))
+        .select("document.*", F.explode("mixed_times").alias("training_time"))
+        .orderBy("training_time", "doc_id")
     )

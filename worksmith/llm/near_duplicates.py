@@ -208,4 +208,4 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each near-duplicate group: the one with the smallest id."""
     dropped = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
