@@ -21,7 +21,7 @@ from worksmith.functions.flags import any_flag as any_flag_expr
 from worksmith.functions.spec import column_spec_schema as spec_schema_rows
 from worksmith.functions.spec import flag_names, project_to_schema as project, release_schema, spec_columns
 from worksmith.operators import enrich, profiles, quality
-from worksmith.plans import refresh, works
+from worksmith.plans import refresh, reports, works
 from worksmith.session import work_folder
 from worksmith.sources import catalog, tables
 from worksmith.sources.release import Releases
@@ -385,6 +385,51 @@ def flag_hierarchy_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.flag_hierarchy_violations(_released(spark, input_dir))
 
 
+# Reports across releases and works ---------------------------------------------------------
+
+
+def _works(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All columns of the works table, of which each plan reads what it needs."""
+    return spark.read.parquet(tables.table_path(input_dir, "works"))
+
+
+def cluster_growth(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Recent against earlier works per research cluster of the production release."""
+    return reports.cluster_growth(_works(spark, input_dir), _released(spark, input_dir))
+
+
+def safety_outside_ai(spark: SparkSession, input_dir: str) -> DataFrame:
+    """AI-safety works of the new release that aren't AI works, per research cluster."""
+    return reports.safety_outside_ai(works.work_metadata(_inputs(spark, input_dir)))
+
+
+def removed_work_trace(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Production works that this month's build loses or blanks, with the cause."""
+    inp = _inputs(spark, input_dir)
+    return reports.removed_work_trace(inp["works"], inp["sources"], _released(spark, input_dir))
+
+
+def scoring_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merged ids with English works that lack subject scores."""
+    inp = _inputs(spark, input_dir)
+    return reports.scoring_backlog(inp["works"], inp["sources"], inp["predictions"], inp["lid"])
+
+
+def release_by_doi(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The production release keyed by clean DOI."""
+    return reports.release_by_doi(_works(spark, input_dir), _released(spark, input_dir))
+
+
+def work_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Periods during which each work's attributes stayed the same, from the dated release copies."""
+    return reports.work_history(spark.read.parquet(tables.table_path(input_dir, "past_releases")))
+
+
+def conflict_free_release(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A release with one row per work; contradictory input rows are stored for review instead."""
+    return reports.conflict_free_release(_inputs(spark, input_dir), work_folder(spark, "conflicting-rows"))
+
+
 # Storing, releasing and the monthly job -------------------------------------------------------
 
 
