@@ -6,8 +6,10 @@ import datetime as dt
 import gzip
 import json
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conftest import RELEASE_SCHEMA, SPEC, make_inputs, multiset
@@ -239,3 +241,42 @@ def test_a_failed_check_is_reported_and_leaves_production(spark, scratch):
     with pytest.raises(refresh.ReleaseRejected, match="unique:id"):
         refresh.promote_if_passed(store, release_df(spark, release_rows(9)), report)
     assert store.production().count() == 3
+
+
+def test_a_run_stopped_after_each_step_ends_like_an_uninterrupted_one(spark, scratch):
+    inputs, day = small_inputs(spark, 20), dt.date(2024, 6, 25)
+    ends = []
+    for root, stops in ((f"{scratch}/once", [None]), (f"{scratch}/stopped", [*refresh.STEPS, None])):
+        table = f"refreshed_{os.path.basename(scratch).replace('-', '_')}_{len(stops)}"
+        for stop in stops:
+            refresh.refresh_release(spark, inputs, SPEC, root, None, day, table=table, bootstrap=True, stop_after=stop)
+        store, releases = ReleaseStore(spark, root), Releases(spark, root)
+        stored = [sorted(os.listdir(f"{root}/{part}")) for part in ("staging", "production", "export", "snapshots")]
+        rows = [frame.count() for frame in (store.production(), spark.table(table), releases.read("1.0.0", RELEASE_SCHEMA))]
+        ends.append((stored, rows, releases.versions()))
+    assert ends[0] == ends[1] and ends[0][1] == [20, 20, 20]
+
+
+def test_a_failed_publish_leaves_nothing_and_can_be_retried(spark, scratch):
+    releases = Releases(spark, scratch)
+    broken = release_df(spark, release_rows(5)).withColumn("cluster_id", F.raise_error(F.lit("made up for the test")).cast("long"))
+    with pytest.raises(Exception, match="made up for the test"):
+        releases.publish(broken, "1.0.0")
+    assert os.listdir(f"{scratch}/releases/1.0.0") == [] and releases.versions() == []
+    releases.publish(release_df(spark, release_rows(5)), "1.0.0")
+    assert releases.summary().collect() == [("1.0.0", 5)] and releases.next_version() == "1.1.0"
+
+
+def test_replay_keeps_production_and_versions_between_months(spark, scratch):
+    months = [work_metadata(small_inputs(spark, n)) for n in (200, 260, 201, 202)]
+    months[3] = months[3].unionByName(months[3].where("id = 'w0'"))
+    dated = [build.withColumn("snapshot_date", F.lit(dt.date(2024, k + 1, 1))) for k, build in enumerate(months)]
+    reduce(DataFrame.unionByName, dated).write.parquet(f"{scratch}/builds")
+    builds, store = spark.read.parquet(f"{scratch}/builds"), ReleaseStore(spark, f"{scratch}/store")
+    got = refresh.replay_releases(store, builds, RELEASE_SCHEMA).collect()
+    assert [(r.n_rows, r.accepted, r.production_rows, r.version) for r in got] == [
+        (200, True, 200, "1.0.0"), (260, False, 200, None), (201, True, 201, "1.1.0"), (203, False, 201, None)]
+    assert "non_null_drift:id" in got[1].failed_checks and got[3].failed_checks == ["unique:id"]
+    assert refresh.replay_releases(store, builds, RELEASE_SCHEMA).collect() == got
+    assert store.snapshot_dates() == [dt.date(2024, 1, 1), dt.date(2024, 3, 1)]
+    assert len(os.listdir(f"{scratch}/store/staging")) == len(os.listdir(f"{scratch}/store/export")) == 1

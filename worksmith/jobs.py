@@ -62,14 +62,15 @@ def _run_date() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
-def _store(spark: SparkSession) -> ReleaseStore:
-    return ReleaseStore(spark, work_folder(spark, "release-store"))
+def _store(spark: SparkSession, root: str | None = None) -> ReleaseStore:
+    return ReleaseStore(spark, root or work_folder(spark, "release-store"))
 
 
-def _store_with_production(spark: SparkSession, input_dir: str) -> ReleaseStore:
-    """A new store whose production is the current released table."""
-    store = _store(spark)
-    store.promote(project(_released(spark, input_dir), _schema(spark, input_dir)))
+def _store_with_production(spark: SparkSession, input_dir: str, root: str | None = None) -> ReleaseStore:
+    """The store at ``root``, or a new one; without a production of its own it starts from the released table."""
+    store = _store(spark, root)
+    if not store.has_production():
+        store.promote(project(_released(spark, input_dir), _schema(spark, input_dir)))
     return store
 
 
@@ -515,22 +516,34 @@ def read_release(spark: SparkSession, input_dir: str) -> DataFrame:
     return releases.read(DEFAULT_VERSION, _schema(spark, input_dir))
 
 
-def monthly_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The whole monthly job against the current production; returns the check report."""
-    store = _store_with_production(spark, input_dir)
+def monthly_refresh(
+    spark: SparkSession, input_dir: str, root: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    """The whole monthly job against the current production; returns the check report.
+
+    With a lasting ``root``, each run starts from the production that the last
+    one left there and publishes under the next version.
+    """
+    store = _store_with_production(spark, input_dir, root)
     return refresh.refresh_release(
         spark,
         _inputs(spark, input_dir),
         _spec(spark, input_dir),
         store.root,
-        DEFAULT_VERSION,
-        _run_date(),
+        None,
+        run_date or _run_date(),
         table=RELEASE_TABLE,
         max_rows_per_file=EXPORT_ROWS_PER_FILE,
         on_reject="return",
     )
 
 
+def replay_releases(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The dated release copies released month after month into one new store; returns each month's outcome."""
+    builds = spark.read.parquet(tables.table_path(input_dir, "past_releases"))
+    return refresh.replay_releases(_store(spark), builds, _schema(spark, input_dir), EXPORT_ROWS_PER_FILE)
+
+
 def first_release(spark: SparkSession, input_dir: str) -> DataFrame:
     """The first run, with no production yet: only the uniqueness check gates it; returns the report."""
     return refresh.refresh_release(

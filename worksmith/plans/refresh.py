@@ -20,6 +20,7 @@ from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from worksmith.functions.spec import flag_names, project_to_schema, release_schema, spec_columns
@@ -91,11 +92,46 @@ def refresh_release(
     inputs: Mapping[str, DataFrame],
     spec: DataFrame | list[tuple[str, str, str]],
     root: str,
-    version: str,
+    version: str | None,
+    run_date: dt.date,
+    dataset: str = PRIMARY,
+    **options,
+) -> DataFrame:
+    """Run the monthly refresh into the store at ``root``; return the check report.
+
+    The build is the enrichment of ``inputs``; ``options`` are those of
+    :func:`release_build`.
+    """
+    require_valid_inputs(inputs)
+    schema = release_schema(spec_columns(spec) if isinstance(spec, DataFrame) else list(spec))
+    build = project_to_schema(work_metadata(inputs, dataset), schema)
+    return release_build(ReleaseStore(spark, root), build, schema, version, run_date, **options)
+
+
+def open_version(store: ReleaseStore, run_date: dt.date) -> str:
+    """The version for a run that names none: the next free one, kept when the run is started again."""
+    releases = Releases(store.spark, store.root)
+    choice = RunState(store.files, f"{store.root}/runs/{run_date.isoformat()}")
+    version = choice.get("version")
+    taken = version is not None and releases.published_attempt(version) is not None
+    if version is None or (taken and releases.run_of(version) != _run_folder(store, run_date, version)):
+        version = releases.next_version()
+        choice.put("version", version)
+    return version
+
+
+def _run_folder(store: ReleaseStore, run_date: dt.date, version: str) -> str:
+    return f"{store.root}/runs/{run_date.isoformat()}_{version}"
+
+
+def release_build(
+    store: ReleaseStore,
+    build: DataFrame,
+    schema: T.StructType,
+    version: str | None,
     run_date: dt.date,
     table: str | None = None,
     table_description: str = DEFAULT_TABLE_DESCRIPTION,
-    dataset: str = PRIMARY,
     tolerance: Decimal | str = DEFAULT_TOLERANCE,
     bootstrap: bool = False,
     metadata: Mapping | None = None,
@@ -103,9 +139,9 @@ def refresh_release(
     stop_after: str | None = None,
     on_reject: str = "raise",
 ) -> DataFrame:
-    """Run the monthly refresh into the store at ``root``; return the check report.
+    """Take ``build`` through all steps from staging to publishing; return the check report.
 
-    ``bootstrap`` allows a first run without a production table (or with a
+    Without a ``version`` the next free one is used.  ``bootstrap`` allows a first run without a production table (or with a
     newly added column): drift checks without a baseline are skipped, the
     uniqueness check always runs.  ``stop_after`` ends the run after the
     named step (for a staged dry run).  With ``on_reject="return"`` a failed
@@ -113,19 +149,17 @@ def refresh_release(
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
-    require_valid_inputs(inputs)
-    columns = spec_columns(spec) if isinstance(spec, DataFrame) else list(spec)
-    schema = release_schema(columns)
-    store = ReleaseStore(spark, root)
-    state = RunState(store.files, f"{store.root}/runs/{run_date.isoformat()}_{version}")
+    spark = store.spark
+    version = version or open_version(store, run_date)
+    state = RunState(store.files, _run_folder(store, run_date, version))
 
     def done(step: str) -> bool:
         return stop_after == step
 
-    # Stage: the enriched table, stored once; later steps read the stored rows.
+    # Stage: the build, stored once; later steps read the stored rows.
     staged_path = state.get("stage")
-    if staged_path is None:
-        staged_path = store.write_staging(project_to_schema(work_metadata(inputs, dataset), schema))
+    if staged_path is None or not store.files.exists(staged_path):
+        staged_path = store.write_staging(build)
         state.put("stage", staged_path)
     staged = spark.read.parquet(staged_path)
     if done("stage"):
@@ -187,6 +221,44 @@ def refresh_release(
     return report
 
 
+REPLAY_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("accepted", T.BooleanType()),
+        T.StructField("failed_checks", T.ArrayType(T.StringType())),
+        T.StructField("production_rows", T.LongType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+
+
+def replay_releases(store: ReleaseStore, builds: DataFrame, schema: T.StructType, max_rows_per_file: int | None = None) -> DataFrame:
+    """Release the dated ``builds`` one after the other into ``store``; return the outcome of each date.
+
+    Each build is checked against the production that the builds before it
+    left.  Outcomes are recorded, so a replay that was stopped continues with
+    the first date that has none.  Only the list of dates and one outcome per
+    date pass through the driver.
+    """
+    outcomes = RunState(store.files, f"{store.root}/replay")
+    rows = []
+    for (day,) in builds.select("snapshot_date").where("snapshot_date is not null").distinct().orderBy("snapshot_date").collect():
+        outcome = outcomes.get(day.isoformat())
+        if outcome is None:
+            version = open_version(store, day)
+            report = release_build(
+                store, project_to_schema(builds.where(F.col("snapshot_date") == day), schema), schema, version, day,
+                bootstrap=not store.has_production(), max_rows_per_file=max_rows_per_file, on_reject="return",
+            )
+            failed = sorted(f"{r.check_name}:{r.column_name}" for r in report.where("passed is not true").collect())
+            released = store.production().count() if store.has_production() else 0
+            outcome = [store.staging().count(), not failed, failed, released, None if failed else version]
+            outcomes.put(day.isoformat(), outcome)
+        rows.append((day, *outcome))
+    return store.spark.createDataFrame(rows, REPLAY_SCHEMA)
+
+
 def promote_if_passed(store: ReleaseStore, staged: DataFrame, report: DataFrame) -> None:
     """Promote ``staged`` if every report row passed; raise :class:`ReleaseRejected` otherwise."""
     failed = [f"{r.check_name}:{r.column_name}" for r in report.where("passed IS NOT TRUE").collect()]

@@ -1,7 +1,8 @@
 """Distributable releases: compressed JSON Lines shards, a manifest, and versions.
 
 A version lives in ``<root>/releases/<version>/attempt-<id>/`` with a
-``data`` folder of gzipped JSON Lines shards and a ``manifest`` folder.  The
+``data`` folder of gzipped JSON Lines shards, their row counts in ``shards``
+and a ``manifest`` folder.  The
 manifest is written last, after the shards' row total has been checked
 against the release, and Spark's ``_SUCCESS`` marker in it is the commit:
 only an attempt with a complete manifest is published.  A failed attempt is
@@ -13,6 +14,7 @@ visible.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -22,6 +24,8 @@ from pyspark.sql import types as T
 
 from worksmith.sources.store import SUCCESS, Files
 
+_SEMANTIC = re.compile(r"^(\d+)\.(\d+)\.(\d+)")
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -47,41 +51,29 @@ class PublishError(RuntimeError):
     """The draft did not verify; it was discarded."""
 
 
-SHARD_SCHEMA = T.StructType(
-    [T.StructField("file", T.StringType()), T.StructField("bytes", T.LongType()), T.StructField("rows", T.LongType())]
-)
-
-
 def package_release(df: DataFrame, path: str, max_rows_per_file: int | None = None) -> DataFrame:
     """Write ``df`` as gzipped JSON Lines shards under ``path``; return ``(file, bytes, rows)``.
 
     Executors write and compress their own shards in parallel.  The manifest
-    is computed by a second distributed job that reads the shards back and
-    counts lines per file, so ``rows`` is what a consumer will read.  Files
-    that hold no rows (an empty task) are removed, as this call created them.
-    The manifest holds one small row per shard, so it is fixed on the driver
-    once the count is done.
+    reads the shards back and counts lines per file, so ``rows`` is what a
+    consumer will read; it stays distributed, as shards grow with the data.
+    Spark writes a file without rows for the first task only; this call removes
+    it again.
     """
     spark = df.sparkSession
     writer = df.write.mode("errorifexists").option("compression", "gzip")
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
     writer.json(path)
-    manifest = (
+    files = Files(spark)
+    for first in files.matching(f"{path}/part-00000-*-c000*"):
+        if spark.read.text(first).isEmpty():
+            files.delete(first)
+    return (
         spark.read.text(path)
         .groupBy(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("bytes"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select("file", F.col("bytes").cast("long"), F.col("rows").cast("long"))
     )
-    # One row per shard: the manifest is fixed before empty shards are removed,
-    # so no later action re-lists the folder and misses a deleted file.
-    rows = manifest.collect()
-    files = Files(spark)
-    listed = {name for name, is_dir, _ in files.children(path) if not is_dir and not name.startswith(("_", "."))}
-    counted = {r["file"] for r in rows}
-    for name in sorted(listed - counted):
-        files.delete(f"{path.rstrip('/')}/{name}")
-    return spark.createDataFrame(rows, SHARD_SCHEMA)
 
 
 class Releases:
@@ -127,6 +119,11 @@ class Releases:
         last = max(heads, key=lambda r: r["sequence"])
         return int(last["sequence"]), json.loads(last["metadata"] or "{}")
 
+    def next_version(self) -> str:
+        """The highest published semantic version with its minor part raised; ``1.0.0`` at first."""
+        numbers = [tuple(map(int, m.groups())) for v in self.versions() if (m := _SEMANTIC.match(v))]
+        return "{}.{}.0".format(max(numbers)[0], max(numbers)[1] + 1) if numbers else "1.0.0"
+
     def run_of(self, version: str) -> str | None:
         """The run tag stored with a published version."""
         row = self.manifest(version).select("run").first()
@@ -153,11 +150,14 @@ class Releases:
         meta = {**inherited, **dict(metadata or {}), "version": version}
         attempt = f"{self.folder}/{version}/attempt-{uuid.uuid4().hex}"
         try:
-            files = package_release(df, f"{attempt}/data", max_rows_per_file)
+            package_release(df, f"{attempt}/data", max_rows_per_file).write.parquet(f"{attempt}/shards")
+            files = self.spark.read.parquet(f"{attempt}/shards")
             expected = df.count()
             total = files.agg(F.sum("rows")).first()[0] or 0
             if total != expected:
                 raise PublishError(f"draft of {version!r} holds {total} rows, the release {expected}")
+            if expected == 0:
+                files = self.spark.createDataFrame([(None, None, 0)], files.schema)
             manifest = files.select(
                 F.lit(version).alias("version"),
                 F.lit(sequence + 1).cast("long").alias("sequence"),
@@ -167,11 +167,7 @@ class Releases:
                 "bytes",
                 "rows",
             )
-            if expected == 0:
-                manifest = self.spark.createDataFrame(
-                    [(version, sequence + 1, json.dumps(meta, sort_keys=True), run, None, None, 0)], MANIFEST_SCHEMA
-                )
-            manifest.coalesce(1).write.mode("errorifexists").json(f"{attempt}/manifest")
+            manifest.write.mode("errorifexists").json(f"{attempt}/manifest")
         except BaseException:
             self.files.delete(attempt)
             raise
@@ -182,10 +178,7 @@ class Releases:
         attempt = self.published_attempt(version)
         if attempt is None:
             raise NotPublishedError(f"version {version!r} is not published")
-        names = [r["file"] for r in self.manifest(version).where(F.col("file").isNotNull()).select("file").collect()]
-        if not names:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).json([f"{attempt}/data/{n}" for n in names])
+        return self.spark.read.schema(schema).json(f"{attempt}/data")
 
     def diff(self, new_version: str, old_version: str, schema: T.StructType, key: str = "id") -> DataFrame:
         """Per id: added, removed, changed (with its columns) or ambiguous between two published versions.

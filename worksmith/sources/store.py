@@ -58,6 +58,11 @@ class Files:
             return []
         return [(s.getPath().getName(), bool(s.isDirectory()), int(s.getLen())) for s in fs.listStatus(p)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        fs, p = self._fs(pattern)
+        return [str(status.getPath()) for status in fs.globStatus(p) or []]
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small file at once: readers see the old content or the whole new one."""
         hadoop = self._jvm.org.apache.hadoop.fs
