@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
+from conftest import make_inputs
 from worksmith.operators import profiles
+from worksmith.plans.works import language_labels, work_metadata
 
 SOURCES = T.StructType([T.StructField(c, T.StringType()) for c in ("orig_id", "merged_id", "dataset")])
 WORKS = T.StructType([T.StructField("id", T.StringType())])
@@ -159,11 +161,30 @@ def test_cluster_flag_rates_brute_force(spark):
     assert got == want
 
 
-def test_approx_fanout_estimate_is_close_and_rows_exact(spark):
-    ids = [f"w{i}" for i in range(5000)] + [f"w{i}" for i in range(500)] + [None] * 7
-    est = profiles.approx_fanout_estimate(spark.createDataFrame([(i,) for i in ids], WORKS)).first()
-    assert est["n_rows"] == 5500
-    assert abs(est["approx_distinct_ids"] - 5000) <= 5000 * 0.05
+@pytest.mark.parametrize("seed", [1, 2])
+def test_fanout_estimate_counts_the_rows_of_the_release(spark, seed):
+    rng = random.Random(seed)
+    works, sources = messy_crosswalk(seed)
+
+    def keyed(n, *values):
+        return [(rng.choice([f"m{i}" for i in range(12)] + [None]), *values) for _ in range(n)]
+
+    inputs = make_inputs(spark, {
+        "works": works, "sources": sources, "predictions": keyed(9, True, None, False, True, None),
+        "ai_safety_predictions": keyed(9, True), "chip_predictions": keyed(9), "llm_predictions": keyed(9),
+        "cluster_assignment": keyed(9, 1), "lid": [(f"w{i % 20}", True, True, "ab"[i % 3 == 0], True, True, "c") for i in range(50)],
+    })
+    estimate = profiles.approx_fanout_estimate(inputs, language_labels(inputs["lid"])).first()
+    release = work_metadata(inputs).where("id is not null")
+    assert estimate == (release.count(), 30)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_cross_catalog_counts_are_those_of_the_matches(spark, seed):
+    works, sources = messy_crosswalk(seed)
+    want = Counter((w, d) for w, _, d, _ in brute_cross_catalog(works, sources))
+    got = profiles.cross_catalog_counts(*frames(spark, works, sources)).collect()
+    assert {(r.id, r.dataset): r.n_records for r in got} == want and len(got) == len(want)
 
 
 @pytest.mark.parametrize("seed, k", [(1, 3), (2, 5), (3, 50)])

@@ -252,6 +252,12 @@ def cross_catalog_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.cross_catalog_matches(inp["works"], inp["sources"])
 
 
+def cross_catalog_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per primary work and other catalog, the number of records that share a merged id."""
+    inp = _inputs(spark, input_dir)
+    return profiles.cross_catalog_counts(inp["works"], inp["sources"])
+
+
 def input_key_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Join keys occurring more than once in the inputs."""
     inp = _inputs(spark, input_dir)
@@ -273,7 +279,8 @@ def fanout_by_work(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_fanout_estimate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact rows and estimated distinct ids of the enriched table."""
-    return profiles.approx_fanout_estimate(works.work_metadata(_inputs(spark, input_dir)))
+    inp = _inputs(spark, input_dir)
+    return profiles.approx_fanout_estimate(inp, works.language_labels(inp["lid"]))
 
 
 def release_diff(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -436,11 +437,58 @@ def flag_hierarchy_violations(release: DataFrame, parent: str = "is_ai", childre
     )
 
 
-def approx_fanout_estimate(release: DataFrame, key: str = "id", rsd: float = 0.01) -> DataFrame:
-    """Exact non-NULL id rows and a HyperLogLog estimate of distinct ids, in one cheap pass."""
-    return release.agg(
-        F.count(F.col(key)).alias("n_rows"), F.approx_count_distinct(F.col(key), rsd).alias("approx_distinct_ids")
-    ).select(F.col("n_rows").cast("long"), F.col("approx_distinct_ids").cast("long"))
+def approx_fanout_estimate(inputs: Mapping[str, DataFrame], labels: DataFrame, dataset: str = PRIMARY, rsd: float = 0.01) -> DataFrame:
+    """Rows of the enriched table and an estimate of its distinct ids, without building it.
+
+    A spine row yields one output row per combination of its matches on the six
+    sides, so its rows are the product of the match counts, a side without a
+    match counting once.  The counts need one aggregation per merged id and one
+    per work; ``n_rows`` is exact.  ``labels`` holds the language rows by ``id``.
+    """
+    attributes = ["predictions", "ai_safety_predictions", "chip_predictions", "llm_predictions", "cluster_assignment"]
+    keys = reduce(DataFrame.unionByName, [inputs[t].select("merged_id", F.lit(t).alias("side")) for t in attributes])
+    matches = keys.where(F.col("merged_id").isNotNull()).groupBy("merged_id").agg(
+        *[F.count_if(F.col("side") == t).alias(t) for t in attributes]
+    )
+
+    def total(table: str, at_least: int = 0) -> Column:
+        return F.sum(F.greatest(F.coalesce(table, F.lit(0)), F.lit(at_least)))
+
+    scored, listed = total("predictions"), total("llm_predictions", 1)
+    linked = _primary(inputs["sources"], dataset).join(matches, "merged_id", "left").groupBy(F.col("orig_id").alias("id")).agg(
+        scored.alias("topic"), total("ai_safety_predictions").alias("safety"), total("chip_predictions", 1).alias("chip"),
+        (scored * listed).alias("llm"), total("cluster_assignment").alias("cluster"),
+    )
+    spine = inputs["works"].where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n_works"))
+    counted = spine.join(linked, "id", "left").join(labels.groupBy("id").agg(F.count(F.lit(1)).alias("labels")), "id", "left")
+    rows = F.col("n_works")
+    for side in ("labels", "topic", "safety", "chip", "llm", "cluster"):
+        rows = rows * F.greatest(F.coalesce(side, F.lit(1)), F.lit(1))
+    return counted.agg(
+        F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias("n_rows"),
+        F.approx_count_distinct("id", rsd).cast("long").alias("approx_distinct_ids"),
+    )
+
+
+def cross_catalog_counts(works: DataFrame, sources: DataFrame, dataset: str = PRIMARY) -> DataFrame:
+    """Per spine work and other catalog, how many of its records share a merged id with the work.
+
+    These are the counts of :func:`cross_catalog_matches` without its pairs:
+    records are counted once per merged id and catalog, so the work grows with
+    the crosswalk and not with the product of works and records.
+    """
+    spine = works.where(F.col("id").isNotNull()).select(F.col("id").alias("orig_id"))
+    primary = _primary(sources, dataset).select("orig_id", "merged_id").distinct().join(spine, "orig_id", "left_semi")
+    records = (
+        sources.where((F.col("dataset") != dataset) & F.col("merged_id").isNotNull())
+        .select("merged_id", "dataset", "orig_id")
+        .distinct()
+        .groupBy("merged_id", "dataset")
+        .agg(F.count(F.lit(1)).alias("n_records"))
+    )
+    return primary.join(records, "merged_id").groupBy(F.col("orig_id").alias("id"), "dataset").agg(
+        F.sum("n_records").alias("n_records")
+    )
 
 
 def cross_catalog_matches(works: DataFrame, sources: DataFrame, dataset: str = PRIMARY) -> DataFrame:
@@ -604,3 +652,5 @@ SELECT id, is_ai,
 FROM released_metadata
 WHERE (is_nlp OR is_cv OR is_robotics) AND is_ai IS NOT TRUE
 """
+
+CROSS_CATALOG_COUNTS_SQL = f"SELECT id, dataset, count(*) FROM ({CROSS_CATALOG_MATCHES_SQL}) GROUP BY id, dataset"
