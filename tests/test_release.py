@@ -168,6 +168,22 @@ def test_stream_gives_the_batch_release(spark, scratch):
     assert again.count() == 15
 
 
+def test_stream_restarts_after_a_half_written_side_table_and_without_files(spark, scratch):
+    inputs = small_inputs(spark, 12)
+    os.makedirs(f"{scratch}/works")
+    os.makedirs(f"{scratch}/sides/gen-00000000")
+
+    def run():
+        return run_incremental(spark, f"{scratch}/works", inputs["works"].schema, inputs, f"{scratch}/sides",
+                               f"{scratch}/out", f"{scratch}/ckpt")
+
+    assert run().columns == RELEASE_COLUMNS and run().count() == 0
+    for part in ("id < 'w5'", "id >= 'w5'"):
+        inputs["works"].where(part).write.mode("append").parquet(f"{scratch}/works")
+        got = run()
+    assert multiset(got.collect()) == multiset(work_metadata(inputs).collect())
+
+
 def test_side_table_holds_each_linked_id(spark):
     inputs = small_inputs(spark, 6)
     ids = {r[0] for r in side_table(inputs).select(F.col(side_table(inputs).columns[0])).collect()}

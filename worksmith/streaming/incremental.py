@@ -30,6 +30,7 @@ from worksmith.plans.works import (
     safety_flags,
     topic_flags,
 )
+from worksmith.sources.store import Files, Generations
 
 SIDE_KEY = "__side_id"
 
@@ -37,7 +38,8 @@ SIDE_KEY = "__side_id"
 def side_table(inputs: Mapping[str, DataFrame], dataset: str = PRIMARY) -> DataFrame:
     """Per work id, every combination of side matches, with NULLs for a side without one.
 
-    The distinct non-NULL ids of all six sides form a spine, and the sides are
+    The distinct non-NULL ids of the language labels and the crosswalk, which
+    cover all six sides, form a spine.  The sides are
     left-joined onto it by the same fold as the batch release, so each id gets
     the product over sides of (its matches, or one NULL row) -- the rows a
     spine row with that id receives in the batch release.  Left joins, unlike
@@ -54,9 +56,7 @@ def side_table(inputs: Mapping[str, DataFrame], dataset: str = PRIMARY) -> DataF
         llm_flags(crosswalk, predictions, inputs["llm_predictions"]),
         cluster_assignments(crosswalk, inputs["cluster_assignment"]),
     ]
-    ids = sides[0].select("id")
-    for side in sides[1:]:
-        ids = ids.unionByName(side.select("id"))
+    ids = inputs["lid"].select("id").unionByName(crosswalk.select(F.col("orig_id").alias("id")))
     spine = ids.where(F.col("id").isNotNull()).distinct()
     out = enrich_left(spine, "id", [(side, "id") for side in sides])
     return out.withColumnRenamed("id", SIDE_KEY)
@@ -84,16 +84,17 @@ def run_incremental(
 ) -> DataFrame:
     """Consume all works files available now into ``output_location``; return the stored rows.
 
-    The side table is written once to ``side_location`` (if absent) so that
-    micro-batches read stored rows instead of re-running six joins each.
-    Running again with the same checkpoint processes only files not yet seen.
+    The side table is written once under ``side_location`` so that
+    micro-batches read stored rows instead of re-running six joins each; a
+    half-written one of a stopped run is passed over.  Running again with the
+    same checkpoint processes only files not yet seen.  A stream without files
+    gives an empty table.
     """
-    from worksmith.sources.store import Files
-
     files = Files(spark)
-    if not files.exists(f"{side_location}/_SUCCESS"):
-        side_table(inputs, dataset).write.mode("errorifexists").parquet(side_location)
-    sides = spark.read.parquet(side_location)
+    stored_sides = Generations(files, side_location)
+    if stored_sides.current() is None:
+        side_table(inputs, dataset).write.mode("errorifexists").parquet(stored_sides.next_path())
+    sides = spark.read.parquet(stored_sides.current())
     reader = spark.readStream.schema(works_schema)
     source = works_location.rstrip("/")
     if not files.is_dir(source):
@@ -104,9 +105,9 @@ def run_incremental(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(source)
+    release = enrich_stream(stream, sides)
     query = (
-        enrich_stream(stream, sides)
-        .writeStream.format("parquet")
+        release.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_location)
         .option("path", output_location)
         .outputMode("append")
@@ -114,4 +115,6 @@ def run_incremental(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output_location)
+    if not files.is_dir(output_location):
+        return spark.createDataFrame([], release.schema)
+    return spark.read.schema(release.schema).parquet(output_location)
