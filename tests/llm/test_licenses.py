@@ -35,16 +35,34 @@ def test_places_count_words_across_punctuation(documents):
         ("cc-by-nc", 0, 3), ("cc-by-nc", 3, 6), ("mit", 7, 11)]
 
 
-def test_rules_are_many_valid_and_behind_the_gate():
+def shortest(pattern):
+    """The texts that ``pattern`` matches with every optional part left out, one per choice it offers."""
+    group = re.search(r"\(\?:([^()]*)\)(\?|\{\d+,\d+\}\??)?", pattern)
+    if group:
+        left_out = (group[2] or "").startswith(("?", "{0"))
+        options = [""] if left_out else group[1].split("|")
+        return [text for one in options for text in shortest(pattern[: group.start()] + one + pattern[group.end() :])]
+    if "[cs]" in pattern:
+        return [text for letter in "cs" for text in shortest(pattern.replace("[cs]", letter))]
+    for part, least in [("[a-z]*", ""), ("[^ ]+", "x"), ("[0-9]{4}", "2020"), ("[0-9]+", "1")]:
+        pattern = pattern.replace(part, least)
+    return [re.sub(r".\?", "", pattern)]
+
+
+def test_rules_are_many_and_pass_the_gate_on_their_shortest_texts():
     rules = license_rules()
     assert len(rules) >= 200
     gate = re.compile(GATE)
     for _, keyword, pattern, _ in rules:
-        re.compile(pattern)
-        assert keyword in pattern and gate.search(pattern.replace("?", "").replace("[cs]", "s").replace("(:", "").replace(")", "")), pattern
+        for text in shortest(pattern):
+            assert re.fullmatch(pattern, text) and keyword in text and gate.search(text), (pattern, text)
     assert all(gate.search(phrase) for _, phrase in BASE_PHRASES)
 
 
+def test_names_without_the_word_license(documents):
+    assert labels(documents, "Creative Commons Attribution-ShareAlike 4.0 International", "Zero-Clause BSD") == [["cc-by-sa-4.0"], ["0bsd"]]
+
+
 def test_empty_table_and_clashing_column(spark, documents):
     frame = documents(["under the mit license"], licenses=F.lit(1))
     assert len(license_statements(frame).first().licenses) == 2

@@ -99,7 +99,7 @@ isc              | isc        | isc licen[cs]e
 jsr-spec         | jcp        | jcp specification license
 json             | json       | json license
 latex-lppl-1.3c  | latex      | latex project public license(?: version| v)?(?: 1 3c?)?
-libpng           | libpng     | (?:libpng|png reference library) license
+libpng           | png        | (?:libpng|png reference library) license
 lucent-1.02      | lucent     | lucent public license(?: version| v)?(?: 1 02)?
 miros            | miros      | miros licen[cs]e
 mit              | mit        | (?:the )?mit license
