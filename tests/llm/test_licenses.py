@@ -63,6 +63,38 @@ def test_names_without_the_word_license(documents):
     assert labels(documents, "Creative Commons Attribution-ShareAlike 4.0 International", "Zero-Clause BSD") == [["cc-by-sa-4.0"], ["0bsd"]]
 
 
+BINARY = """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution. """
+ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the University of California, Berkeley and its contributors. """
+ENDORSE = """4. Neither the name of the University nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission. """
+NOTICE_TEXTS = [
+    ("bsd-2-clause", BINARY), ("bsd-3-clause", BINARY + ENDORSE), ("bsd-4-clause", BINARY + ADVERTISING + ENDORSE),
+    ("bsd-3-clause", ENDORSE), ("bsd-4-clause", ADVERTISING),
+    ("zlib", "1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software."),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+    ("gpl-2.0-or-later", """GNU General Public License as published by the Free Software Foundation; either version 2 of the License,
+     or (at your option) any later version."""),
+    ("gpl-3.0-or-later", """GNU General Public License as published by the Free Software Foundation, either version 3 of the License,
+     or (at your option) any later version."""),
+    ("lgpl-2.1-or-later", """GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+     License, or (at your option) any later version."""),
+    ("apache-2.0", "you may not use this file except in compliance with the License."),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("public-domain", "The authors dedicate this work to the public domain."),
+    ("cc0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    ("proprietary", "Copyright (c) 2020 Example Corporation. All rights reserved."),
+]
+
+
+def test_notices_are_found_in_the_words_of_their_licenses(documents):
+    assert labels(documents, *[text for _, text in NOTICE_TEXTS]) == [[label] for label, _ in NOTICE_TEXTS]
+
+
 def test_empty_table_and_clashing_column(spark, documents):
     frame = documents(["under the mit license"], licenses=F.lit(1))
     assert len(license_statements(frame).first().licenses) == 2

@@ -152,21 +152,22 @@ zpl-2.1          | zope       | zope public license(?: version| v)?(?: 2 1)?
 """
 
 # Sentences of license texts and headers, which state a license without naming it in full.
+# The longer BSD texts hold the sentence of the shorter ones, so their rules reach over it.
 NOTICES = r"""
 mit              | permission | permission is hereby granted free of charge to any person obtaining a copy of this software
-isc              | permission | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+isc              | permission | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
 bsd-2-clause     | redistributions | redistributions in binary form must reproduce the above copyright notice
-bsd-3-clause     | endorse    | may be used to endorse or promote products derived from this software without specific prior written permission copyright
-bsd-4-clause     | advertising| all advertising materials mentioning features or use of this software must display the following copyright
-gpl-2.0-or-later | either     | general public license as published by the free software foundation either version 2 of the license or at your option any later version
-gpl-3.0-or-later | either     | general public license as published by the free software foundation either version 3 of the license or at your option any later version
-lgpl-2.1-or-later| either     | lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version
+bsd-4-clause     | advertising| (?:redistributions in binary form must reproduce the above copyright notice (?:[^ ]+ ){0,40}?)?all advertising materials mentioning features or use of this software must display the following acknowledge?ment(?: (?:[^ ]+ ){0,60}?endorse or promote products derived from this software without specific prior written permission)?
+bsd-3-clause     | endorse    | (?:redistributions in binary form must reproduce the above copyright notice (?:[^ ]+ ){0,60}?)?endorse or promote products derived from this software without specific prior written permission
+gpl-2.0-or-later | either     | (?:gnu )?general public license as published by the free software foundation either version 2 of the license or at your option any later version
+gpl-3.0-or-later | either     | (?:gnu )?general public license as published by the free software foundation either version 3 of the license or at your option any later version
+lgpl-2.1-or-later| either     | (?:gnu )?lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version
 apache-2.0       | compliance | you may not use this file except in compliance with the license
 mpl-2.0          | subject    | source code form is subject to the terms of the mozilla public license v 2 0
 unlicense        | unencumbered | free and unencumbered software released into the public domain
 public-domain    | dedicate   | dedicated? (?:this work |it )?to the public domain
 cc0-1.0          | waived     | waived all copyright and related or neighboring rights
-zlib             | origin     | the origin of this software must not be misrepresented license
+zlib             | origin     | the origin of this software must not be misrepresented
 proprietary      | reserved   | copyright(?: c)? (?:[0-9]{4} )?(?:[^ ]+ ){0,6}all rights reserved
 """
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from worksmith.llm.license_rules import BASE_PHRASES, IDENTIFIER, NOTICE, license_rules
 
 # Every rule and phrase needs one of these in the text.
-GATE = r"(?i)licen[cs]|copyright|gpl|spdx|cc0|creative[^A-Za-z0-9]+commons|clause[^A-Za-z0-9]+bsd|cddl|cc[^A-Za-z0-9]+by|public[^A-Za-z0-9]+domain|cecill|permission[^A-Za-z0-9]+(?:notice|is|to)|open[^A-Za-z0-9]+source|unicode[^A-Za-z0-9]+terms|mit[^A-Za-z0-9]+no|mulan"
+GATE = r"(?i)licen[cs]|copyright|gpl|spdx|cc0|creative[^A-Za-z0-9]+commons|clause[^A-Za-z0-9]+bsd|cddl|cc[^A-Za-z0-9]+by|public[^A-Za-z0-9]+domain|cecill|permission[^A-Za-z0-9]+(?:notice|is|to)|open[^A-Za-z0-9]+source|unicode[^A-Za-z0-9]+terms|mit[^A-Za-z0-9]+no|mulan|endorse[^A-Za-z0-9]+or|advertising[^A-Za-z0-9]+materials|misrepresented"
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
