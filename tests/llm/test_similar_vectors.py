@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from worksmith.llm import similar_vectors
-from worksmith.llm.similar_vectors import LEAST_COSINE, similar_vector_groups
+from worksmith.llm.similar_vectors import LEAST_COSINE, Coder, similar_vector_groups, table_shape
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -32,5 +32,22 @@ def test_recall_and_precision_against_all_pairs(spark, monkeypatch, part):
     assert all(got[k].n_links == 0 and got[k].kept for k, *_ in odd)
 
 
+@pytest.mark.parametrize("common", [0, 0.65, 0.75, 0.97])
+def test_near_vectors_share_a_key_whatever_direction_all_have_in_common(common):
+    draw = np.random.default_rng(7)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    own = unit(draw.normal(size=(4000, 64)))
+    other = unit(own + unit(draw.normal(size=own.shape)) * draw.uniform(0, 1.2, size=(4000, 1)))
+    shared = np.eye(64)[0] * common**0.5
+    left, right = unit(shared + own * (1 - common) ** 0.5), unit(shared + other * (1 - common) ** 0.5)
+    cosine = (left * right).sum(axis=1)
+    near = (cosine >= LEAST_COSINE) & (cosine < 0.95 if common < 0.9 else True)
+    coder = Coder(left, *table_shape(1_000_000, left))
+    assert near.sum() > 100 and (coder.keys(left[near]) == coder.keys(right[near])).any(axis=1).mean() >= 0.98
+
+
 def test_empty_table(spark):
     assert similar_vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0

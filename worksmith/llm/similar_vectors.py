@@ -5,7 +5,8 @@ components form balanced bits that keep angles.  The bits of several rotations
 are cut into short keys, one per table.  Vectors that share a key in any table
 are compared by their exact cosine.  The length of the keys follows from the
 number of vectors, so that the groups stay small, and the number of tables from
-the recall wanted right at the least cosine.
+the recall wanted right at the least cosine.  Where vectors share a direction,
+more bits differ between near ones; keys are then shorter and groups larger.
 
 Pairs never leave a task: it reports how many links each vector has, and a
 star of edges for each connected group.  A pair that shares several keys counts
@@ -16,7 +17,7 @@ two parts meet in a task of their own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import acos, ceil, log, log2, pi
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from worksmith.llm.storage import stored
 LEAST_COSINE = 0.93
 RECALL = 0.999
 GROUP_SIZE = 8
+MOST_TABLES = 200
 PART_SIZE = 1024
 SAMPLE_VECTORS = 20_000
 ROUNDS = 30
@@ -49,7 +51,7 @@ def learn_rotations(sample: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarr
     _, _, axes = np.linalg.svd(centred, full_matrices=False)
     reduced = centred @ axes.T
     out = []
-    for seed in range(ceil(bits / len(axes))):
+    for seed in range(max(1, ceil(bits / len(axes)))):
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(axes), len(axes))))
         for _ in range(ROUNDS):
             left, _, right = np.linalg.svd(np.where(reduced @ rotation >= 0, 1.0, -1.0).T @ reduced)
@@ -58,11 +60,22 @@ def learn_rotations(sample: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarr
     return centre, np.hstack(out)
 
 
-def table_shape(vectors: int) -> tuple[int, int]:
-    """``(bits per key, tables)`` for so many vectors."""
+def table_shape(vectors: int, sample: np.ndarray) -> tuple[int, int]:
+    """``(bits per key, tables)`` for so many unit vectors like those of the sample.
+
+    Bits tell angles about the centre.  Two vectors at the least cosine are the
+    same distance apart as seen from there, so that the angle between them is
+    the wider, the closer to the centre they lie.
+    """
     bits = min(60, max(4, ceil(log2(max(vectors, 1) / GROUP_SIZE + 1))))
-    same = (1 - acos(LEAST_COSINE) / pi) ** bits
-    return bits, ceil(log(1 - RECALL) / log(1 - same))
+    from_centre = np.maximum(((sample - sample.mean(axis=0)) ** 2).sum(axis=1), (1 - LEAST_COSINE) / 2)
+    same = 1 - np.arccos(np.maximum(1 - (1 - LEAST_COSINE) / from_centre, -1)) / np.pi
+    tables = np.arange(1, MOST_TABLES + 1)
+    while True:
+        enough = ((1 - same[:, None] ** bits) ** tables).mean(axis=0) <= 1 - RECALL
+        if enough.any():
+            return bits, int(tables[enough][0])
+        bits -= 1
 
 
 class Coder:
@@ -169,7 +182,8 @@ def similar_vector_groups(embeddings: DataFrame) -> DataFrame:
     sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).select("vector").toArrow()
     links = distinct.select("id", F.lit(0).cast("long").alias("linked"), F.col("id").alias("near")).limit(0)
     if len(sample):
-        coder = Coder(unit_vectors(sample.column("vector")), *table_shape(distinct.count()))
+        unit = unit_vectors(sample.column("vector"))
+        coder = Coder(unit, *table_shape(distinct.count(), unit))
         keyed = distinct.mapInArrow(
             _add_keys(coder), T.StructType([*distinct.schema.fields, T.StructField("keys", T.ArrayType(T.LongType()))])
         )
