@@ -52,6 +52,13 @@ def test_kept_rows_keep_their_columns(documents):
     assert sorted(r.doc_id for r in got.collect()) == [0, 2, 3]
 
 
+def test_repeated_ids_are_decided_text_by_text(spark):
+    copied, own = prose(1, 50), prose(2, 50)
+    rows = [(1, copied), (5, copied), (5, own), (5, own), (6, None), (6, None), (None, copied)]
+    got = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, copied), (5, own), (6, None), (None, copied)], key=str)
+
+
 def test_empty_table_and_missing_ids(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCUMENTS)).count() == 0
     rows = near_duplicate_groups(spark.createDataFrame([(None, "a b c", "x", "s", 5), (4, "a b c", "x", "s", 5)], DOCUMENTS)).collect()

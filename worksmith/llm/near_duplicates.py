@@ -206,6 +206,20 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group: the one with the smallest id."""
-    dropped = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+    """``documents`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Where ids repeat, each text under an id is a document of its own, and rows
+    that repeat both the id and the text are reduced to one.
+    """
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    identified = documents.where("doc_id is not null")
+    if identified.groupBy("doc_id").count().where("count > 1").isEmpty():
+        dropped = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
+        return documents.join(dropped, "doc_id", "left_anti").select(*columns)
+    rows = stored(
+        identified.dropDuplicates(["doc_id", "text"]).orderBy("doc_id", "text").withColumn("__row", F.monotonically_increasing_id()),
+        "numbered-documents",
+    )
+    groups = near_duplicate_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("__row"))
+    return rows.join(dropped, "__row", "left_anti").select(*columns).union(documents.where("doc_id is null"))
