@@ -29,3 +29,9 @@ def test_without_labels_or_documents(spark, documents):
     model = fit_quality(documents(["a b", None]), labels)
     assert [r.score for r in score_quality(documents(["a b", None]), model, []).collect()] == [0.5, 0.5]
     assert score_quality(spark.createDataFrame([], DOCUMENTS), model, ["doc_id"]).count() == 0
+
+
+def test_all_documents_are_kept_if_no_label_joins_one(spark, documents):
+    frame = documents(["a b", "c d", None])
+    for rows in [], [(100 + k, 1) for k in range(8)]:
+        assert drop_low_quality(frame, spark.createDataFrame(rows, "doc_id long, quality int")).count() == 3

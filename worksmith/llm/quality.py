@@ -66,13 +66,14 @@ def text_statistics(column: pa.Array) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Standardisation, random features, ridge weights and the calibration curve."""
+    """Standardisation, random features, ridge weights and the calibration curve, learned from ``labelled`` texts."""
 
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
     raw: np.ndarray
     probability: np.ndarray
+    labelled: int
 
     def features(self, statistics: np.ndarray) -> np.ndarray:
         random = np.random.default_rng(SEED)
@@ -148,7 +149,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     each = [F.get("statistics", F.lit(k)) for k in range(STATISTICS)]
     count, *moments = rows.agg(F.count(F.lit(1)), *[F.avg(x) for x in each], *[F.stddev_pop(x) for x in each]).first()
     model = QualityModel(
-        np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros(FOURIER_FEATURES + 1), np.zeros(1), np.full(1, 0.5)
+        np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros(FOURIER_FEATURES + 1), np.zeros(1), np.full(1, 0.5), count
     )
     if not count:
         return model
@@ -202,6 +203,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those that score below ``ACCEPT``."""
+    """``documents`` without those that score below ``ACCEPT``.
+
+    Without any labelled text to learn from nothing is known against a
+    document, and all are kept.
+    """
     model = fit_quality(documents, labels.where(~held_out(F.col("doc_id"))))
+    if not model.labelled:
+        return documents
     return score_quality(documents, model, documents.columns).where(F.col("score") >= ACCEPT).select("document.*")
