@@ -27,6 +27,26 @@ def test_templates_that_look_back():
     assert render(conversation, lambda turns: f"{len(turns)} turns").rewritten
 
 
+def test_history_rewritten_for_one_prefix_only():
+    def template(turns):
+        joined = "".join(f"{t};" for _, t in turns)
+        return joined.upper() if len(turns) == 3 else joined
+
+    assert render([("user", "q"), ("assistant", "a"), ("user", "r"), ("assistant", "b")], template).rewritten
+
+
+def test_template_that_refuses_to_start_with_the_assistant():
+    def template(turns):
+        if turns[0][0] == "assistant":
+            raise ValueError("the user speaks first")
+        return "".join(f"{k}{role}: {t}\n" for k, (role, t) in enumerate(turns))
+
+    conversation = [("user", "q"), ("assistant", "one"), ("user", "r"), ("assistant", "")]
+    rendered = render(conversation, template)
+    spans = content_spans(rendered, conversation, template, "assistant")
+    assert [rendered.text[a:b] for a, b in spans] == ["one", ""]
+
+
 def test_order_nulls_and_repeats(spark):
     schema = "conv_id long, turn long, role string, text string"
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (2, 0, None, None), (None, 0, "user", "x")]

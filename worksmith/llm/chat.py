@@ -5,11 +5,6 @@ is known about it.  Rendering ever longer prefixes of a conversation and
 comparing consecutive outputs shows which part each turn added.  If an output
 doesn't begin with the one before, the template rewrites history, and no mask
 over its final output would be right; such conversations are marked.
-
-Rendering every prefix costs the square of a conversation's length.  So each
-turn is first rendered behind its predecessor only, and the parts found this way
-are accepted if, joined, they equal the rendering of the whole conversation.
-Only where they don't are all prefixes rendered.
 """
 
 from __future__ import annotations
@@ -60,50 +55,32 @@ class Rendered:
     rewritten: bool
 
 
-def _added(before: str, after: str) -> tuple[str, bool]:
-    """What ``after`` has beyond ``before``, and whether it begins with it."""
-    return after[len(before) :], after.startswith(before)
-
-
 def render(turns: list[Turn], template: Template) -> Rendered:
     """``turns`` formatted by ``template``, with the span that each turn added; no spans if history was rewritten."""
-    whole = template(turns)
-    parts = [template(turns[:1])] if turns else []
-    for k in range(1, len(turns)):
-        part, grown = _added(template(turns[k - 1 : k]), template(turns[k - 1 : k + 1]))
-        parts.append(part if grown else "")
-    if "".join(parts) != whole:
-        parts, before = [], ""
-        for k in range(len(turns)):
-            after = template(turns[: k + 1])
-            part, grown = _added(before, after)
-            if not grown:
-                return Rendered(whole, [], True)
-            parts.append(part)
-            before = after
-    spans, at = [], 0
-    for part in parts:
-        spans.append((at, at + len(part)))
-        at += len(part)
-    return Rendered(whole, spans, False)
+    spans, before = [], ""
+    for k in range(len(turns)):
+        after = template(turns[: k + 1])
+        if not after.startswith(before):
+            return Rendered(template(turns), [], True)
+        spans.append((len(before), len(after)))
+        before = after
+    return Rendered(before if turns else template(turns), spans, False)
 
 
 def content_spans(rendered: Rendered, turns: list[Turn], template: Template, role: str) -> list[tuple[int, int]]:
     """The part of the output that holds the text of each turn of ``role``, without what the template puts around it.
 
-    Renderings of the turn alone show the frame around its text: two different
-    texts of one character differ where the content begins, and an empty text
-    leaves the frame only.
+    Renderings of the turn with other texts, behind the turns before it, show
+    the frame around its text: two different texts of one character differ
+    where the content begins, and an empty text leaves the frame only.
     """
     out = []
-    for (start, end), (turn_role, text) in zip(rendered.spans, turns, strict=False):
+    for k, ((start, end), (turn_role, _)) in enumerate(zip(rendered.spans, turns, strict=False)):
         if turn_role != role:
             continue
-        frame, full = template([(turn_role, "")]), template([(turn_role, text)])
-        one, other = template([(turn_role, "x")]), template([(turn_role, "y")])
-        head = next(k for k, pair in enumerate(zip(one, other, strict=True)) if pair[0] != pair[1])
-        begin = start + head + (end - start - len(full))
-        out.append((begin, begin + len(full) - len(frame)))
+        frame, one, other = (template([*turns[:k], (turn_role, text)]) for text in ("", "x", "y"))
+        begin = start + next(at for at, pair in enumerate(zip(one[start:], other[start:], strict=True)) if pair[0] != pair[1])
+        out.append((begin, begin + end - len(frame)))
     return out
 
 
