@@ -87,6 +87,15 @@ NOTICE_TEXTS = [
     ("unlicense", "This is free and unencumbered software released into the public domain."),
     ("public-domain", "The authors dedicate this work to the public domain."),
     ("cc0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    ("gpl-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    ("lgpl-2.1", "[This is the first released version of the Lesser GPL.  It also counts"),
+    ("artistic-1.0", "such that the Copyright Holder maintains some semblance of artistic control"),
+    ("0bsd", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
+
+     THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"""),
+    ("ecl-2.0", """Licensed under the Educational Community License, Version 2.0 (the "License"); you may not use this file except in
+     compliance with the License."""),
+    ("cc-by-sa-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
     ("proprietary", "Copyright (c) 2020 Example Corporation. All rights reserved."),
 ]
 

@@ -168,6 +168,58 @@ unlicense        | unencumbered | free and unencumbered software released into t
 public-domain    | dedicate   | dedicated? (?:this work |it )?to the public domain
 cc0-1.0          | waived     | waived all copyright and related or neighboring rights
 zlib             | origin     | the origin of this software must not be misrepresented
+agpl-3.0-or-later| affero     | (?:gnu )?affero general public license as published by the free software foundation either version 3 of the license or at your option any later version
+lgpl-3.0-or-later| lesser     | (?:gnu )?lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version
+lgpl-2.0-or-later| library    | (?:gnu )?library general public license as published by the free software foundation either version 2 of the license or at your option any later version
+gpl-1.0          | mercy      | the license agreements of most software companies try to keep users at the mercy of those companies
+gpl-2.0          | contrast   | by contrast the gnu general public license is intended to guarantee your freedom to share and change free software
+gpl-3.0          | copyleft   | the gnu general public license is a free copyleft license for software and other kinds of works
+agpl-3.0         | copyleft   | the gnu affero general public license is a free copyleft license for software and other kinds of works
+lgpl-2.0         | released   | this is the first released version of the library gpl
+lgpl-2.1         | released   | this is the first released version of the lesser gpl
+lgpl-3.0         | incorporates | this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license
+gfdl-1.1         | documentation | modify this document under the terms of the gnu free documentation license version 1 1
+gfdl-1.2         | documentation | modify this document under the terms of the gnu free documentation license version 1 2
+gfdl-1.3         | documentation | modify this document under the terms of the gnu free documentation license version 1 3
+mpl-1.0          | mozilla    | the contents of this file are subject to the mozilla public license version 1 0
+mpl-1.1          | mozilla    | the contents of this file are subject to the mozilla public license version 1 1
+artistic-1.0     | semblance  | the copyright holder maintains some semblance of artistic control
+artistic-2.0     | establishes| this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed
+bsl-1.0          | organization | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+0bsd             | permission | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is
+ncsa             | deal       | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction
+mit-0            | furnished  | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so the software is provided as is
+postgresql       | agreement  | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+hpnd             | documentation | permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted
+unicode-dfs-2016 | unicode    | permission is hereby granted free of charge to any person obtaining a copy of the unicode data files
+upl-1.0          | condition  | subject to the condition set forth below permission is hereby granted to any person obtaining a copy of this software
+wtfpl            | verbatim   | permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed
+vim              | unmodified | there are no restrictions on distributing unmodified copies of vim except that they must include this license text
+psf-2.0          | psf        | psf hereby grants licensee a nonexclusive royalty free world wide license
+ofl-1.1          | font       | this font software is licensed under the sil open font license version 1 1
+epl-1.0          | eclipse    | made available under the terms of the eclipse public license v ?1 0
+epl-2.0          | eclipse    | made available under the terms of the eclipse public license (?:v ?)?2 0
+cpl-1.0          | accompanying | the accompanying program is provided under the terms of this common public license
+ipl-1.0          | accompanying | the accompanying program is provided under the terms of this ibm public license
+cddl-1.0         | distribution | the contents of this file are subject to the terms of the common development and distribution license
+ecl-2.0          | educational| licensed under the educational community license version 2 0 the license you may not use this file except in compliance with the license
+busl-1.1         | business   | the business source license this document or the license is not an open source license
+sspl-1.0         | functionality | if you make the functionality of the program or a modified version available to third parties as a service you must make the service source code available via network download to everyone at no charge under the terms of this license
+w3c              | holders    | is being provided by the copyright holders under the following license
+qpl-1.0          | regulated  | freedom to share and change the software regulated by this license
+odbl-1.0         | database   | is made available under the open database license
+cc-by-4.0        | bound      | agree to be bound by the terms and conditions of this creative commons attribution 4 0 international public license
+cc-by-sa-4.0     | bound      | agree to be bound by the terms and conditions of this creative commons attribution sharealike 4 0 international public license
+cc-by-nd-4.0     | bound      | agree to be bound by the terms and conditions of this creative commons attribution noderivatives 4 0 international public license
+cc-by-nc-4.0     | bound      | agree to be bound by the terms and conditions of this creative commons attribution noncommercial 4 0 international public license
+cc-by-nc-sa-4.0  | bound      | agree to be bound by the terms and conditions of this creative commons attribution noncommercial sharealike 4 0 international public license
+cc-by-nc-nd-4.0  | bound      | agree to be bound by the terms and conditions of this creative commons attribution noncommercial noderivatives 4 0 international public license
+cc-by-3.0        | unported   | licensed under (?:a|the) creative commons attribution 3 0 unported license
+cc-by-sa-3.0     | unported   | licensed under (?:a|the) creative commons attribution sharealike 3 0 unported license
+cc-by-nd-3.0     | unported   | licensed under (?:a|the) creative commons attribution noderivs 3 0 unported license
+cc-by-nc-3.0     | unported   | licensed under (?:a|the) creative commons attribution noncommercial 3 0 unported license
+cc-by-nc-sa-3.0  | unported   | licensed under (?:a|the) creative commons attribution noncommercial sharealike 3 0 unported license
+cc-by-nc-nd-3.0  | unported   | licensed under (?:a|the) creative commons attribution noncommercial noderivs 3 0 unported license
 proprietary      | reserved   | copyright(?: c)? (?:[0-9]{4} )?(?:[^ ]+ ){0,6}all rights reserved
 """
 
