@@ -13,4 +13,7 @@ folder of tables:
 * ``chat`` -- chat formatting with loss masks located by black-box rendering.
 * ``mixing`` -- mixing sources to target weights along a curriculum.
 * ``repeated_passages`` -- removal of long passages that occur more than once.
+* ``spelling`` -- spelling variants of words by an index of variable-length grams.
+* ``importance`` -- drawing documents that resemble a target by hashed n-grams.
+* ``pieces`` -- texts as ids of a SentencePiece model, and back.
 """

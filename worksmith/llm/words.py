@@ -20,7 +20,6 @@ BLOCK_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 
 
-
 def lower_table() -> np.ndarray:
     """Byte map that lower-cases A-Z and keeps every other byte."""
     table = np.arange(256, dtype=np.uint8)
@@ -97,6 +96,31 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         low = high
 
 
+def bounded_texts(column: pa.Array, separators: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, bool, pa.Array]]:
+    """``(first row, goes on, texts)``: consecutive rows in blocks, and long texts in pieces of about ``block_bytes``.
+
+    A piece ends before one of the ASCII ``separators``, so only a stretch
+    without any makes it longer.  ``goes on`` marks a piece whose text began in
+    the piece before it.  A NULL text is empty.
+    """
+    table = np.zeros(256, dtype=bool)
+    table[list(separators)] = True
+    for low, _, data, offsets in text_blocks(column, block_bytes):
+        begin = 0
+        while begin < len(data) or not begin:
+            end = len(data)
+            if len(offsets) == 2:
+                for at in range(begin + block_bytes, len(data), 4096):
+                    found = np.flatnonzero(table[data[at : at + 4096]])
+                    if len(found):
+                        end = at + int(found[0])
+                        break
+            bounds = offsets if len(offsets) > 2 else np.array([0, end - begin])
+            buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(np.ascontiguousarray(data[begin:end]))]
+            yield low, begin > 0, pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+            begin = max(end, 1)
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the index of each text's first word (one more entry than texts)."""
     inside = word_bytes[data]
