@@ -19,7 +19,7 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("block", [1 << 22, 500])
+@pytest.mark.parametrize("block", [1 << 24, 500])
 def test_ids_and_decoded_text_equal_the_library(documents, monkeypatch, block):
     monkeypatch.setattr(pieces, "BLOCK_BYTES", block)
     model = read_model()

@@ -3,12 +3,9 @@
 The model writes every space as a marker.  If no piece of its vocabulary
 goes on with a marker after another character, no piece can reach from one
 marked word into the next, and each word is segmented alike wherever it stands.
-So texts are taken apart in blocks into a short list of distinct words and the
-position of each in that list.  Equal words of all blocks meet in one task,
-which segments each once; the ids then go back to their blocks and are put in
-place by position.
-
-A block holds a word once, so a word that is everywhere still makes few rows.
+So every task takes its texts apart, in blocks of bounded size, into a table of
+distinct words and the places of the texts in that table.  Each distinct word is
+segmented once, and its ids are joined back by place.  Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -21,17 +18,15 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from worksmith.llm.storage import stored
 from worksmith.llm.words import bounded_texts
 
 MARKER = "▁"
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 24
 DECODED_IDS = 1 << 16
 
 _SPACE, _NOTHING = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
@@ -98,50 +93,22 @@ def _blocks(column: pa.Array) -> Iterator[tuple[int, pa.ListArray, pa.Array]]:
         yield block()
 
 
-def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block, a row for each text with the places of its words, and a row for each distinct word."""
-    number = TaskContext.get().partitionId() << 33
-    for batch in batches:
-        document = batch.column("document")
-        schema = pa.schema([
-            ("block", pa.int64()), ("document", document.type), ("places", pa.list_(pa.int32())), ("place", pa.int32()), ("word", pa.binary()),
-        ])
-
-        def rows(count: int, **made: pa.Array) -> pa.RecordBatch:
-            made["block"] = pa.array(np.full(count, number))
-            return pa.RecordBatch.from_arrays([made.get(f.name, pa.nulls(count, f.type)) for f in schema], schema=schema)
-
-        for low, places, words in _blocks(batch.column("text")):
-            yield rows(len(places), document=document.slice(low, len(places)), places=places)
-            yield rows(len(words), place=pa.array(np.arange(len(words)), pa.int32()), word=words)
-            number += 1
-
-
-def _segmenter(model: bytes) -> Callable:
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoder(model: bytes) -> Callable:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = processor(model)
         marker_only = pieces.encode("x ")[len(pieces.encode("x")) :]
         for batch in batches:
-            coded = batch.column("word").dictionary_encode()
-            found = pieces.encode([word[1:].decode() for word in coded.dictionary.to_pylist()], num_threads=1)
-            ids = pa.array([x or marker_only for x in found], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), ids.take(coded.indices)], names=["block", "place", "ids"]
-            )
-
-    return segment
-
+            for low, places, words in _blocks(batch.column("text")):
+                found = pieces.encode([word[1:].decode() for word in words.to_pylist()], num_threads=1)
+                ids = pa.array([x or marker_only for x in found], pa.list_(pa.int32())).take(places.flatten())
+                ends = np.append(0, np.cumsum(np.asarray(pc.list_value_length(ids))))
+                bounds = pa.array(ends[np.asarray(places.offsets)], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("document").slice(low, len(places)), pa.ListArray.from_arrays(bounds, ids.flatten())],
+                    names=["document", "ids"],
+                )
 
-def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """The ids of each text of one block, from the places of its words and the ids of every word."""
-    ids = words.sort_by("place").column("ids").combine_chunks()
-    places = texts.column("places").combine_chunks()
-    taken = ids.take(places.flatten())
-    ends = np.append(0, np.cumsum(np.asarray(pc.list_value_length(taken))))
-    bounds = ends[np.append(0, np.cumsum(np.asarray(pc.list_value_length(places))))]
-    return pa.table(
-        [texts.column("document"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), taken.flatten())], names=["document", "ids"]
-    )
+    return encode
 
 
 def encode_texts(documents: DataFrame, model: bytes, keep: list[str]) -> DataFrame:
@@ -153,20 +120,7 @@ def encode_texts(documents: DataFrame, model: bytes, keep: list[str]) -> DataFra
     """
     require_separate_words(model)
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), "text")
-    ids = T.ArrayType(T.IntegerType())
-    apart = stored(
-        rows.mapInArrow(_take_apart, T.StructType([
-            T.StructField("block", T.LongType()), T.StructField("document", rows.schema["document"].dataType), T.StructField("places", ids), T.StructField("place", T.IntegerType()),
-            T.StructField("word", T.BinaryType()),
-        ])),
-        "text-blocks",
-    )
-    texts = apart.where("places is not null").select("block", "document", "places")
-    words = apart.where("word is not null").select("block", "place", "word")
-    segmented = words.repartition("word").sortWithinPartitions("word").mapInArrow(_segmenter(model), "block long, place int, ids array<int>")
-    return texts.groupBy("block").cogroup(segmented.groupBy("block")).applyInArrow(
-        _put_together, T.StructType([texts.schema["document"], T.StructField("ids", ids)])
-    )
+    return rows.mapInArrow(_encoder(model), T.StructType([rows.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode_parts(ids: np.ndarray, pieces: SentencePieceProcessor) -> Iterator[str]:
