@@ -49,5 +49,11 @@ def test_near_vectors_share_a_key_whatever_direction_all_have_in_common(common):
     assert near.sum() > 100 and (coder.keys(left[near]) == coder.keys(right[near])).any(axis=1).mean() >= 0.98
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(k, [1.0, 0.1 * k, 0.0], 1) for k in range(3)] + [(k, [0.0, 2.0], 1) for k in (7, 8)] + [(9, [1.0], 1)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vector_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 7: (1, 7), 8: (1, 7), 9: (0, 9)}
+
+
 def test_empty_table(spark):
     assert similar_vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -161,37 +161,41 @@ def _compare(coder: Coder) -> Callable:
     return compare
 
 
+def _vector_links(distinct: DataFrame) -> DataFrame:
+    """``(id, linked, near)`` over the ``distinct`` vectors (label, vector, id, copies) of one length."""
+    sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).select("vector").toArrow()
+    unit = unit_vectors(sample.column("vector"))
+    coder = Coder(unit, *table_shape(distinct.count(), unit))
+    keyed = distinct.mapInArrow(
+        _add_keys(coder), T.StructType([*distinct.schema.fields, T.StructField("keys", T.ArrayType(T.LongType()))])
+    )
+    tabled = keyed.select("id", "copies", "vector", "label", F.posexplode("keys").alias("table", "key")).select(
+        "id", "copies", "vector", F.col("table").cast("long").alias("table"), F.xxhash64("label", "key").alias("group")
+    )
+    celled = in_cells(tabled, GROUP, ["id"], PART_SIZE)
+    return stored(celled.mapInArrow(_compare(coder), "id long, linked long, near long"), "vector-links")
+
+
 def similar_vector_groups(embeddings: DataFrame) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` of each row of ``embeddings`` (vec_id, embedding, label).
 
-    Vectors link if their labels are equal and their cosine is at least
-    ``LEAST_COSINE``.  ``n_links`` counts the other rows linked directly, and
-    ``component_id`` is the smallest id reachable.  A vector that is NULL, zero,
-    of another length than most, or that holds NULL or non-finite components
-    links with nothing, nor does one with a NULL label or id.
+    Vectors link if their labels and lengths are equal and their cosine is at
+    least ``LEAST_COSINE``.  ``n_links`` counts the other rows linked directly,
+    and ``component_id`` is the smallest id reachable.  A vector that is NULL,
+    zero, or that holds NULL or non-finite components links with nothing, nor
+    does one with a NULL label or id.  Codes are learned for each length.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    length = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    usable = usable.where(F.size("vector") == (length["length"] if length else 0))
 
     distinct = stored(
         usable.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors"
     )
-    sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).select("vector").toArrow()
     links = distinct.select("id", F.lit(0).cast("long").alias("linked"), F.col("id").alias("near")).limit(0)
-    if len(sample):
-        unit = unit_vectors(sample.column("vector"))
-        coder = Coder(unit, *table_shape(distinct.count(), unit))
-        keyed = distinct.mapInArrow(
-            _add_keys(coder), T.StructType([*distinct.schema.fields, T.StructField("keys", T.ArrayType(T.LongType()))])
-        )
-        tabled = keyed.select("id", "copies", "vector", "label", F.posexplode("keys").alias("table", "key")).select(
-            "id", "copies", "vector", F.col("table").cast("long").alias("table"), F.xxhash64("label", "key").alias("group")
-        )
-        celled = in_cells(tabled, GROUP, ["id"], PART_SIZE)
-        links = stored(celled.mapInArrow(_compare(coder), "id long, linked long, near long"), "vector-links")
+    several = distinct.groupBy(F.size("vector").alias("length")).count().where("count > 1").orderBy("length")
+    for length, _ in several.collect():
+        links = links.unionByName(_vector_links(distinct.where(F.size("vector") == length)))
 
     members = usable.join(distinct, ["label", "vector"]).select("vec_id", "id", "copies")
     near = links.select(F.col("id").alias("a"), F.col("near").alias("b"))
