@@ -99,7 +99,8 @@ def scan_secrets(texts: DataFrame, ledger: Ledger, keep: list[str], rules: int =
     unseen = contents.join(ledger.read(rules).select("blob"), "blob", "left_anti")
     ledger.add(unseen.mapInArrow(_scan, f"blob binary, spans {SPANS}"), rules)
 
-    found = ledger.read(rules).where(F.size("spans") > 0)
+    # Runs at the same time may each have added a content that was new to both.
+    found = ledger.read(rules).where(F.size("spans") > 0).dropDuplicates(["blob"])
     rows = texts.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), blob)
     return rows.join(found, "blob", "left").select("document", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
