@@ -13,11 +13,11 @@ import pytest
 from conftest import data_dir, multiset
 from worksmith import jobs
 from worksmith.operators import profiles
-from worksmith.plans import works
+from worksmith.plans import drift, grouping, histories, works
 
 SQL = {
     name.removesuffix("_SQL").lower(): text
-    for module in (works, profiles, jobs)
+    for module in (works, profiles, drift, grouping, histories, jobs)
     for name, text in vars(module).items()
     if name.endswith("_SQL") and callable(getattr(jobs, name.removesuffix("_SQL").lower(), None))
 }

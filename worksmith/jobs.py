@@ -21,12 +21,13 @@ from worksmith.functions.flags import any_flag as any_flag_expr
 from worksmith.functions.spec import column_spec_schema as spec_schema_rows
 from worksmith.functions.spec import flag_names, project_to_schema as project, release_schema, spec_columns
 from worksmith.operators import enrich, profiles, quality
-from worksmith.plans import refresh, reports, works
+from worksmith.plans import changes, drift, grouping, histories, refresh, reports, works
 from worksmith.session import work_folder
 from worksmith.sources import catalog, tables
 from worksmith.sources.release import Releases
 from worksmith.sources.release import package_release as package_files
 from worksmith.sources.store import ReleaseStore
+from worksmith.streaming import scores
 from worksmith.streaming.incremental import run_incremental
 
 RELEASE_TABLE = "work_metadata_release"
@@ -438,6 +439,43 @@ def conflict_free_release(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.conflict_free_release(_inputs(spark, input_dir), work_folder(spark, "conflicting-rows"))
 
 
+def _past(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spark.read.parquet(tables.table_path(input_dir, "past_releases"))
+
+
+def regroup_works(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Works grouped by DOI, or by title within a merged id, to show over-merged ids and copies kept apart."""
+    lid = spark.read.parquet(tables.table_path(input_dir, "lid"))
+    return grouping.regroup_works(_works(spark, input_dir), _inputs(spark, input_dir)["sources"], lid)
+
+
+def explain_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The segments of works that make drift checks of the new release fail."""
+    return drift.explain_drift(
+        _release(spark, input_dir), _released(spark, input_dir), _works(spark, input_dir), _schema(spark, input_dir)
+    )
+
+
+def check_against_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The new release's counts against those that the trend of all past releases leads one to expect."""
+    return drift.check_against_trend(_release(spark, input_dir), _past(spark, input_dir), _schema(spark, input_dir))
+
+
+def cluster_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Research clusters followed through the past releases by the works they share."""
+    return histories.cluster_lineage(_past(spark, input_dir))
+
+
+def fill_snapshot_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The past releases with values filled in that a faulty month lost."""
+    return histories.fill_snapshot_gaps(_past(spark, input_dir))
+
+
+def subject_trends(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Works on each subject per publication year, with an estimate for those never scored."""
+    return histories.subject_trends(_works(spark, input_dir), _released(spark, input_dir))
+
+
 # Storing, releasing and the monthly job -------------------------------------------------------
 
 
@@ -473,11 +511,9 @@ def snapshot_release(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def document_release(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Register production with the spec's descriptions and read them back from the catalog."""
-    store = _store_with_production(spark, input_dir)
-    return catalog.document_table(
-        spark, RELEASE_TABLE, store.production_path(), _schema(spark, input_dir), refresh.DEFAULT_TABLE_DESCRIPTION
-    )
+    """Register production where it is stored with the spec's descriptions, and read them back from the catalog."""
+    location = tables.table_path(input_dir, "released_metadata")
+    return catalog.document_table(spark, RELEASE_TABLE, location, _schema(spark, input_dir), refresh.DEFAULT_TABLE_DESCRIPTION)
 
 
 def export_release(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -582,6 +618,14 @@ def incremental_work_metadata(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def stream_score_updates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The works released without scores, then corrected as the five tables of scores and lists stream in."""
+    inputs = _inputs(spark, input_dir)
+    static = {name: inputs[name] for name in ("works", "sources", "lid")}
+    locations = {name: tables.table_path(input_dir, name) for name in changes.MERGED_TABLES}
+    return scores.stream_score_updates(_store(spark), static, locations)
+
+
 # Reference SQL (DuckDB) of the jobs, over views named after the input tables.
 # Tests compare each job's rows with these.  The enrichment's own SQL lives
 # beside its plan in ``worksmith.plans.works``.
@@ -738,6 +782,7 @@ FROM released_metadata WHERE false
 """
 READ_RELEASE_SQL = works.WORK_METADATA_SQL
 INCREMENTAL_WORK_METADATA_SQL = works.WORK_METADATA_SQL
+STREAM_SCORE_UPDATES_SQL = works.WORK_METADATA_SQL
 SNAPSHOT_RELEASE_SQL = f"SELECT n.*, current_date AS snapshot_date FROM {_NEW} n"
 PUBLISH_RELEASE_SQL = f"SELECT '{DEFAULT_VERSION}' AS version, count(*) AS n_rows FROM {_NEW} n"
 

@@ -160,6 +160,14 @@ class ReleaseStore:
         self._clear_superseded(self.staging_gens)
         return path
 
+    def superseded(self) -> list[str]:
+        """Complete staging tables and exports of this or earlier runs that newer ones have replaced.
+
+        Nothing reads them any more, and their owner may delete them; the
+        store itself deletes only what it wrote in the same run.
+        """
+        return [path for gens in (self.staging_gens, self.export_gens) for path in gens.complete()[:-1]]
+
     def staging(self) -> DataFrame:
         return self._read(self.staging_gens, "staging")
 

@@ -71,6 +71,19 @@ def enrich_stream(works_stream: DataFrame, sides: DataFrame) -> DataFrame:
     )
 
 
+def watched_path(spark: SparkSession, location: str) -> str:
+    """What a stream has to watch for the files of ``location``.
+
+    A single stored file is watched through a one-name glob of its folder,
+    since the file source treats a plain path as the folder to list.
+    """
+    location = location.rstrip("/")
+    if Files(spark).is_dir(location):
+        return location
+    folder, name = location.rsplit("/", 1)
+    return f"{folder}/{{{name}}}"
+
+
 def run_incremental(
     spark: SparkSession,
     works_location: str,
@@ -96,15 +109,9 @@ def run_incremental(
         side_table(inputs, dataset).write.mode("errorifexists").parquet(stored_sides.next_path())
     sides = spark.read.parquet(stored_sides.current())
     reader = spark.readStream.schema(works_schema)
-    source = works_location.rstrip("/")
-    if not files.is_dir(source):
-        # A single stored file: watch it through a one-name glob of its folder,
-        # since the file source treats a plain path as the folder to list.
-        folder, name = source.rsplit("/", 1)
-        source = f"{folder}/{{{name}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(source)
+    stream = reader.parquet(watched_path(spark, works_location))
     release = enrich_stream(stream, sides)
     query = (
         release.writeStream.format("parquet")
