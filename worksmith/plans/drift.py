@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from worksmith.functions.spec import flag_names
 from worksmith.operators.quality import within_tolerance
 from worksmith.plans.works import RELEASE_COLUMNS, WORK_METADATA_SQL
+from worksmith.session import checkpoint_dir
 
 DIMENSIONS = ["publication_year", "work_type", "cluster_id"]
 RELEASE_DAY = 25
@@ -54,6 +55,7 @@ def explain_drift(new: DataFrame, old: DataFrame, works: DataFrame, schema: T.St
     Both releases are first reduced to one row per combination of the three
     columns, and all segments are counted from those.
     """
+    checkpoint_dir(new.sparkSession)
     counts, attributes = drift_counts(schema), work_attributes(works)
     cells = None
     for side, rows in (("observed", new), ("baseline", old)):
@@ -100,6 +102,7 @@ def check_against_trend(new: DataFrame, past_releases: DataFrame, schema: T.Stru
     day.  A single faulty month therefore moves neither.  Only counts per snapshot
     are compared, a few rows for each check.
     """
+    checkpoint_dir(new.sparkSession)
     counts = drift_counts(schema)
 
     def counted(grouped, side: str, keys: list[str]) -> DataFrame:
