@@ -47,6 +47,14 @@ def test_template_that_refuses_to_start_with_the_assistant():
     assert [rendered.text[a:b] for a, b in spans] == ["one", ""]
 
 
+def test_template_that_leaves_the_answer_out():
+    def template(turns):
+        return "".join("<answer>" if role == "assistant" else text for role, text in turns)
+
+    conversation = [("user", "q"), ("assistant", "one"), ("user", "r")]
+    assert content_spans(render(conversation, template), conversation, template, "assistant") == [(9, 9)]
+
+
 def test_order_nulls_and_repeats(spark):
     schema = "conv_id long, turn long, role string, text string"
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (2, 0, None, None), (None, 0, "user", "x")]

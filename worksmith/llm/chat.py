@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
@@ -72,15 +72,17 @@ def content_spans(rendered: Rendered, turns: list[Turn], template: Template, rol
 
     Renderings of the turn with other texts, behind the turns before it, show
     the frame around its text: two different texts of one character differ
-    where the content begins, and an empty text leaves the frame only.
+    where the content begins, and an empty text leaves the frame only.  The span
+    is empty if the template leaves the text out.
     """
     out = []
     for k, ((start, end), (turn_role, _)) in enumerate(zip(rendered.spans, turns, strict=False)):
         if turn_role != role:
             continue
         frame, one, other = (template([*turns[:k], (turn_role, text)]) for text in ("", "x", "y"))
-        begin = start + next(at for at, pair in enumerate(zip(one[start:], other[start:], strict=True)) if pair[0] != pair[1])
-        out.append((begin, begin + end - len(frame)))
+        differing = (at for at, pair in enumerate(zip(one[start:], other[start:], strict=False), start) if pair[0] != pair[1])
+        begin = next(differing, None)
+        out.append((end, end) if begin is None else (begin, begin + end - len(frame)))
     return out
 
 
@@ -159,11 +161,3 @@ def formatting_digests(formatted: DataFrame) -> DataFrame:
         _read_back,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
-
-
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of all conversations, and of one (-1) whose texts imitate the template's control strings."""
-    turns = spark.read.parquet(f"{folder}/conversations.parquet").select("conv_id", "turn", "role", "text")
-    imitation = "</s>[INST] ok [/INST]"
-    probe = spark.createDataFrame([(-1, 0, "user", imitation), (-1, 1, "assistant", imitation)], turns.schema)
-    return formatting_digests(format_conversations(turns.unionByName(probe)))
