@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from llm.conftest import DOCUMENTS, prose
@@ -41,5 +42,17 @@ def test_long_texts_are_cut_without_a_seam(documents, monkeypatch):
     assert got == expected(texts)
 
 
+def test_texts_of_equal_hashes_are_told_apart(monkeypatch):
+    """With all polynomial hashes the same, runs over different bytes still differ and copies don't."""
+    monkeypatch.setattr(repeated_passages.PrefixHashes, "of", lambda self, start, length: np.zeros(len(start), np.uint64))
+    one, other, same = (
+        repeated_passages.anchor_runs(data, np.array([0, len(data)]))
+        for data in (np.frombuffer(prose(seed, 100).encode()[:LENGTH], np.uint8) for seed in (1, 2, 1))
+    )
+    assert one["key"].tolist() == other["key"].tolist() == same["key"].tolist()
+    assert (one["whole"] != other["whole"]).all() and (one["check"] != other["check"]).all()
+    assert all((one[c] == same[c]).all() for c in one)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], DOCUMENTS), ["doc_id"]).count() == 0

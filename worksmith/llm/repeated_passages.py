@@ -8,7 +8,7 @@ these strings, but most starts can be settled in groups:
    next bytes have the smallest hash.  Equal strings have the same anchor
    bytes, so starts whose anchor bytes are unique in the corpus are settled.
 2. Consecutive starts with the same anchor form a run.  If the whole text that a
-   run spans occurs again, all its starts repeat.
+   run spans occurs again, by a cryptographic digest, all its starts repeat.
 3. What is left lies at the edges of repeated passages.  Its suffixes are sorted
    within groups of equal anchors.  Two suffixes are compared by the length
    of their common start, which a binary search over prefix hashes finds, and
@@ -19,6 +19,7 @@ Groups of any size are cut into parts of which every two meet in one task.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,16 +66,28 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:count], left[width - 1 : width - 1 + count])
 
 
+def _digests(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Two 64-bit words per span of ``data``, which only equal bytes share."""
+    text, out, before, digest = data.tobytes(), [], None, b""
+    for a, b in zip(first.tolist(), end.tolist(), strict=True):
+        span = text[a:b]
+        if span != before:
+            digest = hashlib.blake2b(span, digest_size=16).digest()
+        out.append(digest)
+        before = span
+    return np.frombuffer(b"".join(out), dtype=np.uint64).reshape(-1, 2)
+
+
 def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """Runs of starts with the same anchor: ``text``, ``first`` and ``last`` start, ``lead`` to the anchor and hashes.
 
     Positions count from the beginning of ``data``.  ``key`` is the hash of the
-    anchor's bytes, and ``whole`` that of all the text the run spans and of
-    where the anchor stands in it.  Runs that follow each other and are equal,
+    anchor's bytes; ``whole`` and ``check`` are the digest of all the text the run
+    spans, mixed with where the anchor stands in it.  Runs that follow each other and are equal,
     as in a text that repeats a word, make one row: ``many`` tells how many
     they are, and ``until`` is their last start.
     """
-    names = ("text", "first", "last", "until", "lead", "many", "key", "whole")
+    names = ("text", "first", "last", "until", "lead", "many", "key", "whole", "check")
     if len(data) < LENGTH:
         return {name: np.zeros(0, np.int64) for name in names}
     hashes = PrefixHashes(data)
@@ -93,12 +106,14 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     first, last, anchor, text = start[begins], start[ends], anchor[begins], text[begins]
     lead, key = anchor - first, keys[anchor]
     shape = (lead * LENGTH + last - first).astype(np.uint64)
-    whole = mix(hashes.of(first, last - first + LENGTH) + shape * np.uint64(0x9E3779B97F4A7C15))
-    again = (whole[1:] == whole[:-1]) & (key[1:] == key[:-1]) & (text[1:] == text[:-1])
+    whole, check = _digests(data, first, last + LENGTH).T
+    whole = whole + mix(shape)
+    again = (whole[1:] == whole[:-1]) & (check[1:] == check[:-1]) & (key[1:] == key[:-1]) & (text[1:] == text[:-1])
     kept = np.flatnonzero(np.concatenate(([True], ~again)))
     next_kept = np.append(kept[1:], len(first))
     return dict(zip(names, (
-        text[kept], first[kept], last[kept], last[next_kept - 1], lead[kept], next_kept - kept, key[kept], whole[kept]
+        text[kept], first[kept], last[kept], last[next_kept - 1], lead[kept], next_kept - kept, key[kept], whole[kept],
+        check[kept],
     ), strict=True))
 
 
@@ -122,8 +137,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(runs["text"] + low))]
                     + [pa.array(runs[c] + shift) for c in ("first", "last", "until")]
-                    + [pa.array(runs[c].view(np.int64)) for c in ("lead", "many", "key", "whole")],
-                    names=["doc_id", "first", "last", "until", "lead", "many", "key", "whole"],
+                    + [pa.array(runs[c].view(np.int64)) for c in ("lead", "many", "key", "whole", "check")],
+                    names=["doc_id", "first", "last", "until", "lead", "many", "key", "whole", "check"],
                 )
 
 
@@ -234,18 +249,18 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     runs = stored(
         documents.mapInArrow(
-            _runs, "doc_id long, first long, last long, until long, lead long, many long, key long, whole long"
+            _runs, "doc_id long, first long, last long, until long, lead long, many long, key long, whole long, check long"
         ),
         "passage-runs",
     )
     distinct = stored(
-        runs.groupBy("key", "whole").agg(
+        runs.groupBy("key", "whole", "check").agg(
             F.sum("many").alias("many"), F.min(F.struct("doc_id", "first", "last", "lead")).alias("run")
         ),
         "passage-texts",
     )
-    again = distinct.where("many > 1").select("key", "whole")
-    whole = runs.join(again, ["key", "whole"]).select("doc_id", F.col("first").alias("start"), (F.col("until") + LENGTH).alias("end"))
+    again = distinct.where("many > 1").select("key", "whole", "check")
+    whole = runs.join(again, ["key", "whole", "check"]).select("doc_id", F.col("first").alias("start"), (F.col("until") + LENGTH).alias("end"))
 
     shared = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("key")
     contested = distinct.join(shared, "key").groupBy(F.col("run.doc_id").alias("doc_id")).agg(
