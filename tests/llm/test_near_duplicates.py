@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from llm.conftest import DOCUMENTS, prose
+from worksmith.llm import near_duplicates
 from worksmith.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -38,7 +40,9 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
-def test_groups_match_all_pairs_around_the_threshold(documents):
+@pytest.mark.parametrize("part", [1024, 3])
+def test_groups_match_all_pairs_around_the_threshold(documents, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates, "PART_SIZE", part)
     base = [prose(seed, 120) for seed in range(4)]
     texts = base + [edited(base[k % 4], 1 + k % 9, k) for k in range(100)] + [base[0].encode().upper().decode(), base[1] + " ", prose(50, 3), prose(50, 3), "", None]
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(documents(texts)).collect()}

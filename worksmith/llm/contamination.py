@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from worksmith.llm.storage import stored
-from worksmith.llm.words import alphanumeric_bytes, find_words, hash_runs, hash_words, merged_spans, text_blocks
+from worksmith.llm.words import alphanumeric_bytes, hash_runs, merged_spans, text_blocks, word_hashes
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -94,8 +94,7 @@ def item_windows(items: list[tuple[str, str]]) -> list[Windows]:
     """The windows of ``(item id, text)`` rows by length; items without words have none."""
     found: dict[int, dict[bytes, set[str]]] = {}
     for low, high, data, offsets in text_blocks(pa.array([text for _, text in items], pa.string())):
-        starts, ends, first = find_words(data, offsets, alphanumeric_bytes())
-        hashes = hash_words(data, starts, ends)
+        hashes, first = word_hashes(data, offsets, alphanumeric_bytes())
         for k in range(high - low):
             words = hashes[first[k] : first[k + 1]]
             length = min(WINDOW_WORDS, len(words))
@@ -109,8 +108,7 @@ def _shingle_counter(block: Broadcast) -> Callable:
         totals = [np.zeros(len(windows.shingles), dtype=np.int64) for windows in block.value]
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
-                starts, ends, first = find_words(data, offsets, alphanumeric_bytes())
-                words = hash_words(data, starts, ends)
+                words, first = word_hashes(data, offsets, alphanumeric_bytes())
                 for windows, total in zip(block.value, totals, strict=True):
                     at, index = windows.lookup.find(hash_runs(words, windows.shingle_words))
                     inside = at + windows.shingle_words <= first[np.searchsorted(first, at, side="right")]
@@ -132,9 +130,8 @@ def _marker(block: Broadcast, columns: list[str]) -> Callable:
             spans = [[(s["start"], s["end"]) for s in row] for row in batch.column("spans").to_pylist()]
             items = batch.column("items").to_pylist()
             for low, high, data, offsets in text_blocks(batch.column("text")):
-                starts, ends, first = find_words(data, offsets, alphanumeric_bytes())
+                words, first = word_hashes(data, offsets, alphanumeric_bytes())
                 counts[low:high] = np.diff(first)
-                words = hash_words(data, starts, ends)
                 for windows in block.value:
                     start, window = windows.occurrences(words, first)
                     document = np.searchsorted(first, start, side="right") - 1

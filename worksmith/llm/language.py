@@ -9,6 +9,7 @@ The closest profile wins.
 
 from __future__ import annotations
 
+from codecs import getincrementaldecoder
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worksmith.llm.words import lower_table, text_blocks
+from worksmith.llm.words import BLOCK_BYTES, lower_table, text_blocks
 
 PROFILE_SIZE = 300
 UNDETERMINED = "und"
@@ -37,8 +38,8 @@ def _symbols() -> np.ndarray:
     return table
 
 
-def gram_keys(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """``owner`` of the text and n-gram, in one sorted integer for every n-gram of the texts.
+def gram_keys(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray, begins: int) -> np.ndarray:
+    """``owner`` of the text and n-gram, in one sorted integer for every n-gram that starts in the first ``begins`` bytes.
 
     An n-gram may begin or end with a word boundary but has a letter in all
     other places.
@@ -49,13 +50,13 @@ def gram_keys(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray) -> np.nd
     place = np.arange(len(data))
     high = text << _GRAM_BITS
     letter = symbols != _BOUNDARY
-    keys = [(high | symbols)[letter]]
+    keys = [(high | symbols)[:begins][letter[:begins]]]
     if len(data) > 1:
         pair = (letter[:-1] | letter[1:]) & (place[:-1] + 2 <= ends[:-1])
-        keys.append((high[:-1] | (symbols[:-1] << np.uint64(8)) | symbols[1:])[pair])
+        keys.append((high[:-1] | (symbols[:-1] << np.uint64(8)) | symbols[1:])[:begins][pair[:begins]])
     if len(data) > 2:
         triple = letter[1:-1] & (place[:-2] + 3 <= ends[:-2])
-        keys.append((high[:-2] | (symbols[:-2] << np.uint64(16)) | (symbols[1:-1] << np.uint64(8)) | symbols[2:])[triple])
+        keys.append((high[:-2] | (symbols[:-2] << np.uint64(16)) | (symbols[1:-1] << np.uint64(8)) | symbols[2:])[:begins][triple[:begins]])
     out = np.concatenate(keys)
     out.sort()
     return out
@@ -69,17 +70,40 @@ def counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nda
     return keys[first], np.add.reduceat(weights, first) if len(first) else weights
 
 
+def added(counts: tuple[np.ndarray, np.ndarray], more: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two results of :func:`counted` as one."""
+    keys = np.concatenate((counts[0], more[0]))
+    order = np.argsort(keys, kind="stable")
+    return counted(keys[order], np.concatenate((counts[1], more[1]))[order])
+
+
+def gram_counts(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of :func:`gram_keys` over a block of texts, and how often each occurs.
+
+    One long text is read in pieces that share as many bytes as an n-gram needs beyond a cut.
+    """
+    counts = None
+    for begin in range(0, max(len(data), 1), BLOCK_BYTES):
+        piece = data[begin : begin + BLOCK_BYTES + 2]
+        more = counted(gram_keys(piece, np.clip(offsets - begin, 0, len(piece)), owner, BLOCK_BYTES))
+        counts = added(counts, more) if counts else more
+    return counts
+
+
+def _has_letter(data: np.ndarray) -> bool:
+    decoder = getincrementaldecoder("utf-8")()
+    return any(c.isalpha() for begin in range(0, len(data), BLOCK_BYTES) for c in decoder.decode(data[begin : begin + BLOCK_BYTES].tobytes()))
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(lang, gram, n)`` over all texts of the partition."""
     names: dict[str, int] = {}
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    total = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
         owner = np.array([names.setdefault(name, len(names)) for name in batch.column("lang").to_pylist()], dtype=np.uint64)
         for low, high, data, offsets in text_blocks(batch.column("text")):
-            more, n = counted(gram_keys(data, offsets, owner[low:high]))
-            both = np.concatenate((keys, more))
-            order = np.argsort(both, kind="stable")
-            keys, counts = counted(both[order], np.concatenate((counts, n))[order])
+            total = added(total, gram_counts(data, offsets, owner[low:high]))
+    keys, counts = total
     languages = pa.array(list(names), pa.string())
     yield pa.RecordBatch.from_arrays(
         [languages.take(pa.array(keys >> _GRAM_BITS)), pa.array((keys & _GRAM_MASK).astype(np.int64)), pa.array(counts)],
@@ -120,7 +144,7 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
 
 def _top_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(text, gram, rank)`` of the most frequent n-grams of each text; ties go by the n-gram."""
-    keys, counts = counted(gram_keys(data, offsets, np.arange(len(offsets) - 1)))
+    keys, counts = gram_counts(data, offsets, np.arange(len(offsets) - 1))
     text = (keys >> _GRAM_BITS).astype(np.int64)
     order = np.lexsort((keys, -counts, text))
     rank = np.arange(len(keys)) - np.searchsorted(text, text)
@@ -142,7 +166,7 @@ def _predictor(profiles: Profiles) -> Callable:
                 letters = np.zeros(high - low, dtype=bool)
                 letters[text[grams < 128]] = True
                 for k in np.setdiff1d(text, np.flatnonzero(letters)):
-                    letters[k] = any(c.isalpha() for c in data[offsets[k] : offsets[k + 1]].tobytes().decode())
+                    letters[k] = _has_letter(data[offsets[k] : offsets[k + 1]])
                 known = np.flatnonzero(letters)
                 names[low + known] = np.array(profiles.languages, dtype=object)[best[known]]
                 scores[low + known] = 1 - distances[known, best[known]]

@@ -13,7 +13,8 @@ Only distinct sets are compared:
 2. A bucket whose sets now lie in several components may still hide a link.
    Small bitmaps of the sets bound each pair's similarity from above, and only
    pairs that the bound allows are compared.  Large groups of copies are thereby
-   resolved without listing all their pairs.
+   resolved without listing all their pairs, and a large bucket is cut into
+   parts of which every two meet in one task.
 
 Every link is confirmed on the full sets.
 """
@@ -22,8 +23,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +31,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksmith.llm.graph import components
+from worksmith.llm.groups import edges, in_cells, labels, whole_cells
 from worksmith.llm.storage import stored
-from worksmith.llm.words import find_words, hash_runs, hash_words, mix, printed_bytes, random_words, text_blocks
+from worksmith.llm.words import distinct, hash_runs, mix, printed_bytes, random_words, text_blocks, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 32
 BAND_VALUES = 4
 PARITY_BITS = 1024
+PART_SIZE = 1024
+
+GROUP = ("bucket",)
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -48,13 +52,12 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.nda
     shingle; a text without words has none.
     """
     for low, high, data, offsets in text_blocks(column):
-        starts, ends, first = find_words(data, offsets, printed_bytes())
-        words = hash_words(data, starts, ends)
+        words, first = word_hashes(data, offsets, printed_bytes())
         runs = hash_runs(words, size)
         for k in range(high - low):
             begin, end = first[k], first[k + 1]
             if end - begin >= size:
-                yield np.unique(runs[begin : end - size + 1])
+                yield distinct(runs[begin : end - size + 1])
             else:
                 yield hash_runs(words[begin:end], end - begin) if end > begin else runs[:0]
 
@@ -132,31 +135,44 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.mapInArrow(_confirmed, "a long, b long")
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of different components that share a bucket and could still be similar enough.
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each cell that belong to different components and whose bitmaps allow a link.
 
     Two sets differ in at least as many elements as their parity bitmaps
     differ in bits, and similar sets of ``n`` and ``m`` elements differ in at
     most ``(n + m) (1 - s) / (1 + s)``.
     """
+    for table in whole_cells(batches, GROUP):
+        of = labels(table, GROUP)
+        ids, component, size, part = (np.asarray(table.column(c)) for c in ("id", "component", "size", "part"))
+        parity = np.asarray(table.column("parity").combine_chunks().flatten()).reshape(len(ids), -1)
+        for low, high in pairwise(edges(of)):
+            _, one, two = of[low]
+            left, right = (low + np.flatnonzero(part[low:high] == side) for side in (one, two))
+            for at in range(0, len(left), 64):
+                rows = left[at : at + 64, None]
+                differing = np.bitwise_count(parity[rows] ^ parity[right]).sum(axis=2, dtype=np.int64)
+                near = (100 + SIMILARITY_PERCENT) * differing <= (100 - SIMILARITY_PERCENT) * (size[rows] + size[right])
+                near &= component[rows] != component[right]
+                if one == two:
+                    near &= ids[rows] < ids[right]
+                a, b = np.nonzero(near)
+                if len(a):
+                    a, b = ids[rows[a, 0]], ids[right[b]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
+def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different components that share a bucket and could still be similar enough."""
     members = (
         members.join(groups.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     members = members.join(several.where("low < high").select("bucket"), "bucket")
-    members = stored(members.join(sets.select("id", "parity", F.size("shingles").alias("size")), "id"), "open-buckets")
-    one, two = members.alias("one"), members.alias("two")
-    differing = reduce(
-        add, (F.bit_count(F.get("one.parity", F.lit(k)).bitwiseXOR(F.get("two.parity", F.lit(k)))) for k in range(PARITY_BITS // 64))
-    )
-    return (
-        one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.id") < F.col("two.id"))
-                 & (F.col("one.component") != F.col("two.component"))
-                 & ((100 + SIMILARITY_PERCENT) * differing
-                    <= (100 - SIMILARITY_PERCENT) * (F.col("one.size") + F.col("two.size"))))
-        .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
-    )
+    size = F.size("shingles").cast("long").alias("size")
+    members = stored(members.join(sets.select("id", "parity", size), "id"), "open-buckets")
+    return in_cells(members, GROUP, ["id"], PART_SIZE).mapInArrow(_possible, "a long, b long").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -173,8 +189,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         documents.mapInArrow(_signatures, "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures"
     )
     usable = signatures.where("doc_id is not null and digest is not null")
-    distinct = usable.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-    members = distinct.select("id", F.posexplode("bands").alias("band", "value")).select(
+    different = usable.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    members = different.select("id", F.posexplode("bands").alias("band", "value")).select(
         "id", F.xxhash64("band", "value").alias("bucket")
     )
     leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
@@ -191,7 +207,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     groups = components(links)
     more = stored(_links(_open_pairs(members.select("id", "bucket"), groups, sets), sets), "links")
 
-    copies = usable.join(distinct.select("digest", "id"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    copies = usable.join(different.select("digest", "id"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     groups = components(links.unionByName(more).unionByName(copies))
     component = F.coalesce("component", "doc_id")
     return signatures.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

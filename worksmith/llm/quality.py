@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from worksmith.llm.storage import stored
-from worksmith.llm.words import find_words, hash_words, printed_bytes, text_blocks
+from worksmith.llm.words import bounded_blocks, distinct, find_words, hash_words, printed_bytes
 
 FOURIER_FEATURES = 160
 RIDGE = 1e-3
@@ -33,35 +33,46 @@ STATISTICS = len(CHARACTER_GROUPS) + 6
 
 
 def text_statistics(column: pa.Array) -> np.ndarray:
-    """One row of ``STATISTICS`` numbers per text; all zero for a text without words."""
-    out = np.zeros((len(column), STATISTICS))
-    for low, high, data, offsets in text_blocks(column):
-        texts = np.arange(high - low)
-        sizes = np.maximum(np.diff(offsets), 1)
-        owner = np.repeat(texts, np.diff(offsets))
-        group_of = np.zeros(256, dtype=np.int64)
-        for k, characters in enumerate(CHARACTER_GROUPS, start=1):
-            group_of[list(characters)] = k
-        groups = len(CHARACTER_GROUPS) + 1
-        counts = np.bincount(owner * groups + group_of[data], minlength=(high - low) * groups).reshape(-1, groups)
+    """One row of ``STATISTICS`` numbers per text; all zero for a text without words.
+
+    Long texts are read in pieces, whose sums and distinct words are added up.
+    """
+    group_of = np.zeros(256, dtype=np.int64)
+    for k, characters in enumerate(CHARACTER_GROUPS, start=1):
+        group_of[list(characters)] = k
+    groups = len(CHARACTER_GROUPS) + 1
+    counts = np.zeros((len(column), groups))
+    many, length, square, again, different = np.zeros((5, len(column)))
+    last, known = None, None
+    for low, goes_on, data, offsets in bounded_blocks(column, ~printed_bytes()):
+        texts = len(offsets) - 1
+        own = slice(low, low + texts)
+        owner = np.repeat(np.arange(texts), np.diff(offsets))
+        counts[own] += np.bincount(owner * groups + group_of[data], minlength=texts * groups).reshape(-1, groups)
 
         starts, ends, first = find_words(data, offsets, printed_bytes())
         words, lengths = hash_words(data, starts, ends), ends - starts
-        text_of = np.repeat(texts, np.diff(first))
-        many = np.bincount(text_of, minlength=high - low)
-        per_word = np.maximum(many, 1)
-        again = np.zeros(len(words))
-        again[1:] = (words[1:] == words[:-1]) & (text_of[1:] == text_of[:-1])
-        keys = np.unique((text_of.astype(np.uint64) << np.uint64(40)) | (words >> np.uint64(24)))
-        distinct = np.bincount((keys >> np.uint64(40)).astype(np.int64), minlength=high - low)
-        mean = np.bincount(text_of, lengths, high - low) / per_word
-        square = np.bincount(text_of, lengths.astype(float) ** 2, high - low) / per_word
-        rows = np.column_stack([
-            np.sqrt(counts[:, 1:] / sizes[:, None]), np.log1p(many), np.log1p(mean), np.log1p(np.sqrt(np.maximum(square - mean**2, 0))),
-            np.bincount(text_of, again, high - low) / per_word, distinct / per_word, np.log1p(distinct),
-        ])
-        out[low:high] = np.where(many[:, None] > 0, rows, 0)
-    return out
+        text_of = np.repeat(np.arange(texts), np.diff(first))
+        same = np.zeros(len(words))
+        same[1:] = (words[1:] == words[:-1]) & (text_of[1:] == text_of[:-1])
+        keys = distinct((text_of.astype(np.uint64) << np.uint64(40)) | (words >> np.uint64(24)))
+        if goes_on:
+            same[:1] = words[:1] == last if last is not None else 0
+            keys = distinct(np.concatenate((known, keys)))
+        last = words[-1] if len(words) else last if goes_on else None
+        known = keys
+        many[own] += np.diff(first)
+        length[own] += np.bincount(text_of, lengths, texts)
+        square[own] += np.bincount(text_of, lengths.astype(float) ** 2, texts)
+        again[own] += np.bincount(text_of, same, texts)
+        different[own] = np.bincount((keys >> np.uint64(40)).astype(np.int64), minlength=texts)
+    per_word = np.maximum(many, 1)
+    mean = length / per_word
+    rows = np.column_stack([
+        np.sqrt(counts[:, 1:] / np.maximum(counts.sum(axis=1), 1)[:, None]), np.log1p(many), np.log1p(mean),
+        np.log1p(np.sqrt(np.maximum(square / per_word - mean**2, 0))), again / per_word, different / per_word, np.log1p(different),
+    ])
+    return np.where(many[:, None] > 0, rows, 0)
 
 
 @dataclass

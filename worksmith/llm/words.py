@@ -53,6 +53,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct ``values``; quick where they consist of a few sorted runs."""
+    values = np.sort(values, kind="stable")
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def random_words(count: int, seed: int) -> np.ndarray:
     """``count`` fixed pseudo-random 64-bit values."""
     steps = np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32)
@@ -96,29 +104,44 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         low = high
 
 
-def bounded_texts(column: pa.Array, separators: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, bool, pa.Array]]:
-    """``(first row, goes on, texts)``: consecutive rows in blocks, and long texts in pieces of about ``block_bytes``.
+def text_pieces(data: np.ndarray, separators: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[np.ndarray]:
+    """The bytes of one text in pieces of about ``block_bytes``, each cut before a byte that the map ``separators`` marks.
 
-    A piece ends before one of the ASCII ``separators``, so only a stretch
-    without any makes it longer.  ``goes on`` marks a piece whose text began in
-    the piece before it.  A NULL text is empty.
+    Only a stretch without any makes a piece longer.  An empty text is one piece.
+    """
+    begin = 0
+    while begin < len(data) or not begin:
+        end = len(data)
+        for at in range(begin + block_bytes, len(data), 4096):
+            found = np.flatnonzero(separators[data[at : at + 4096]])
+            if len(found):
+                end = at + int(found[0])
+                break
+        yield data[begin:end]
+        begin = max(end, 1)
+
+
+def bounded_blocks(column: pa.Array, separators: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+    """``(first row, goes on, bytes, offsets)``: consecutive rows in blocks, and long texts in pieces.
+
+    ``goes on`` marks a piece whose text began in the piece before it.  A NULL
+    text is empty.
     """
+    for low, _, data, offsets in text_blocks(column, block_bytes):
+        if len(offsets) > 2:
+            yield low, False, data, offsets
+            continue
+        for k, piece in enumerate(text_pieces(data, separators, block_bytes)):
+            yield low, k > 0, piece, np.array([0, len(piece)])
+
+
+def bounded_texts(column: pa.Array, separators: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, bool, pa.Array]]:
+    """``(first row, goes on, texts)``: the blocks of :func:`bounded_blocks` as strings, cut before ASCII ``separators``."""
     table = np.zeros(256, dtype=bool)
     table[list(separators)] = True
-    for low, _, data, offsets in text_blocks(column, block_bytes):
-        begin = 0
-        while begin < len(data) or not begin:
-            end = len(data)
-            if len(offsets) == 2:
-                for at in range(begin + block_bytes, len(data), 4096):
-                    found = np.flatnonzero(table[data[at : at + 4096]])
-                    if len(found):
-                        end = at + int(found[0])
-                        break
-            bounds = offsets if len(offsets) > 2 else np.array([0, end - begin])
-            buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(np.ascontiguousarray(data[begin:end]))]
-            yield low, begin > 0, pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
-            begin = max(end, 1)
+    for low, goes_on, data, offsets in bounded_blocks(column, table, block_bytes):
+        buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(np.ascontiguousarray(data))]
+        yield low, goes_on, pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,6 +183,22 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return out
 
 
+def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of a block of texts, and the index of each text's first word (one more entry than texts).
+
+    One long text is read in pieces, so that little more than the hashes is held.
+    """
+    if len(offsets) > 2:
+        starts, ends, first = find_words(data, offsets, word_bytes)
+        return hash_words(data, starts, ends), first
+    found = []
+    for piece in text_pieces(data, ~word_bytes):
+        starts, ends, _ = find_words(piece, np.array([0, len(piece)]), word_bytes)
+        found.append(hash_words(piece, starts, ends))
+    words = np.concatenate(found)
+    return words, np.array([0, len(words)])
+
+
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` consecutive word hashes, by the run's first word."""
     count = len(words) - length + 1
