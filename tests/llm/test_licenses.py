@@ -52,11 +52,10 @@ def shortest(pattern):
 def test_rules_are_many_and_pass_the_gate_on_their_shortest_texts():
     rules = license_rules()
     assert len(rules) >= 200
-    gate = re.compile(GATE)
     for _, keyword, pattern, _ in rules:
         for text in shortest(pattern):
-            assert re.fullmatch(pattern, text) and keyword in text and gate.search(text), (pattern, text)
-    assert all(gate.search(phrase) for _, phrase in BASE_PHRASES)
+            assert re.fullmatch(pattern, text) and keyword in text and any(one in text for one in GATE), (pattern, text)
+    assert all(any(one in phrase for one in GATE) for _, phrase in BASE_PHRASES)
 
 
 def test_names_without_the_word_license(documents):
@@ -108,3 +107,8 @@ def test_empty_table_and_clashing_column(spark, documents):
     frame = documents(["under the mit license"], licenses=F.lit(1))
     assert len(license_statements(frame).first().licenses) == 2
     assert license_statements(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_words_are_counted_in_texts_of_any_kind(documents):
+    texts = [None, "", " .;", "One", "-MIT- é\x00[x]", "a_b ÀÉ 7"]
+    assert [r.n_words for r in license_statements(documents(texts)).orderBy("doc_id").collect()] == [0, 0, 0, 1, 3, 4]

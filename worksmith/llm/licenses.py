@@ -1,8 +1,8 @@
 """License statements in texts, found by ordered signature rules.
 
-Most texts state no license and are passed over by one quick test.  The words
-of the others are lower-cased and joined by single spaces, and each rule whose
-keyword occurs is applied to them.  Overlapping detections are resolved by
+The words of each text are joined by single spaces.  Most texts state no license
+and are passed over because no phrase of a short list occurs in them.  The others
+are lower-cased, and each rule whose keyword occurs is applied to them.  Overlapping detections are resolved by
 containment: a detection inside the interval of one that is at least as sure,
 and comes first in the order of rules where both are equal, is suppressed, and
 so is a vaguer one around it.  The base phrases neither suppress nor are suppressed.
@@ -12,30 +12,42 @@ Everything is column expressions, evaluated row by row without a shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksmith.llm.license_rules import BASE_PHRASES, IDENTIFIER, NOTICE, license_rules
 
-# Every rule and phrase needs one of these in the text.
-GATE = r"(?i)licen[cs]|copyright|gpl|spdx|cc0|creative[^A-Za-z0-9]+commons|clause[^A-Za-z0-9]+bsd|cddl|cc[^A-Za-z0-9]+by|public[^A-Za-z0-9]+domain|cecill|permission[^A-Za-z0-9]+(?:notice|is|to)|open[^A-Za-z0-9]+source|unicode[^A-Za-z0-9]+terms|mit[^A-Za-z0-9]+no|mulan|endorse[^A-Za-z0-9]+or|advertising[^A-Za-z0-9]+materials|misrepresented"
+# Whatever a rule or phrase matches holds one of these.
+GATE = (
+    "licenc", "licens", "copyright", "gpl", "spdx", "cc0", "creative commons", "clause bsd", "cddl", "cc by", "public domain", "cecill",
+    "permission notice", "permission is", "permission to", "open source", "unicode terms", "mit no", "mulan", "endorse or",
+    "advertising materials", "misrepresented",
+)
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _rules() -> Column:
-    """All rules as one constant array; the base phrases come first."""
+def _stated(words: Column) -> Column:
+    """The rules that match ``words``, the base phrases first.
+
+    Every rule is tested by a condition of its own, with its pattern as a
+    constant, so that Spark compiles the pattern once and not for every text.
+    """
     base = [(label, phrase.split()[0], phrase, NOTICE, True) for label, phrase in BASE_PHRASES]
     rows = base + [(*rule, False) for rule in license_rules()]
-    return F.array(*[
-        F.struct(
-            F.lit(k).alias("rank"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
-            F.lit(f"(?<= )(?:{pattern})(?= )").alias("pattern"), F.lit(sureness).alias("sureness"), F.lit(base).alias("base"),
+    found = []
+    for k, (label, keyword, words_of_rule, sureness, is_base) in enumerate(rows):
+        pattern = f"(?<= )(?:{words_of_rule})(?= )"
+        rule = F.struct(
+            F.lit(k).alias("rank"), F.lit(label).alias("label"), F.lit(pattern).alias("pattern"),
+            F.lit(sureness).alias("sureness"), F.lit(is_base).alias("base"),
         )
-        for k, (label, keyword, pattern, sureness, base) in enumerate(rows)
-    ])
+        found.append(F.when(F.contains(words, F.lit(keyword)) & words.rlike(pattern), rule))
+    return F.array_compact(F.array(*found))
 
 
 def _spaces(text: Column) -> Column:
@@ -113,18 +125,19 @@ def _told(detections: Column) -> Column:
 
 
 def license_statements(documents: DataFrame) -> DataFrame:
-    """``documents`` with a column ``licenses``: the kept detections of each ``text`` in order.
+    """``documents`` with ``n_words`` and ``licenses``, the kept detections of each ``text`` in order.
 
     A detection has its ``label``, ``start`` and ``end`` in words (from 0, end
     exclusive), ``sureness`` from 1 to 4, and ``base`` for the phrases that
     count by themselves, which are never suppressed.  The array is empty for a
-    NULL text; a column called ``licenses`` is replaced.
+    NULL text; columns called ``n_words`` or ``licenses`` are replaced.
     """
-    gated = F.when(F.col("text").rlike(GATE), F.col("text"))
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(gated, _UPPER, _LOWER), _BETWEEN, " ")), F.lit(" "))
-    rules = F.when(F.col("__words").isNotNull(), _rules())
-    wanted = F.filter(rules, lambda rule: F.contains(F.col("__words"), rule["keyword"]))
-    detections = F.array_sort(F.flatten(F.transform(wanted, lambda rule: _places(F.col("__words"), rule))))
+    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _BETWEEN, " ")), F.lit(" "))
+    gate = reduce(or_, [F.contains("__lower", F.lit(phrase)) for phrase in GATE])
+    words = F.when(gate, F.translate("__plain", _UPPER, _LOWER))
+    n_words = F.when(F.trim("__plain") == "", 0).otherwise(_spaces(F.col("__plain")) - 1)
+    stated = F.when(F.col("__words").isNotNull(), _stated(F.col("__words")))
+    detections = F.array_sort(F.flatten(F.transform("__stated", lambda rule: _places(F.col("__words"), rule))))
     licenses = F.transform(
         _told(F.col("__kept")),
         lambda one: F.struct(
@@ -134,9 +147,10 @@ def license_statements(documents: DataFrame) -> DataFrame:
     )
     empty = F.array().cast("array<struct<label:string,start:bigint,end:bigint,sureness:int,base:boolean>>")
     return (
-        documents.withColumn("__words", words).withColumn("__detections", detections)
+        documents.withColumn("__plain", plain).withColumn("__lower", F.lower("__plain")).withColumn("__words", words)
+        .withColumn("n_words", n_words.cast("long")).withColumn("__stated", stated).withColumn("__detections", detections)
         .withColumn("__kept", _kept(F.col("__detections"))).withColumn("licenses", F.coalesce(licenses, empty))
-        .drop("__words", "__detections", "__kept")
+        .drop("__plain", "__lower", "__words", "__stated", "__detections", "__kept")
     )
 
 
@@ -151,7 +165,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
     sureness = F.coalesce(F.array_max(F.transform("licenses", lambda one: one["sureness"])), F.lit(0))
     return license_statements(documents).withColumn("base", base).select(
-        "doc_id", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"),
-        F.size("base").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
-        labels("base").alias("base_labels"), labels("licenses").alias("labels"), (sureness / IDENTIFIER).alias("score"),
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels("base").alias("base_labels"), labels("licenses").alias("labels"),
+        (sureness / IDENTIFIER).alias("score"),
     )
