@@ -296,3 +296,29 @@ def test_replay_keeps_production_and_versions_between_months(spark, scratch):
     assert refresh.replay_releases(store, builds, RELEASE_SCHEMA).collect() == got
     assert store.snapshot_dates() == [dt.date(2024, 1, 1), dt.date(2024, 3, 1)]
     assert len(os.listdir(f"{scratch}/store/staging")) == len(os.listdir(f"{scratch}/store/export")) == 1
+
+
+def test_production_returns_to_a_snapshot_and_stays_if_the_day_has_none(spark, scratch):
+    store, day = ReleaseStore(spark, scratch), dt.date(2024, 1, 25)
+    kept = release_rows(4) + release_rows(1)
+    store.write_snapshot(release_df(spark, kept), day)
+    store.promote(release_df(spark, release_rows(9)))
+    before = store.production_path()
+    with pytest.raises(MissingTableError, match="2024-01-26"):
+        refresh.rollback_production(store, dt.date(2024, 1, 26))
+    assert store.production_path() == before and store.production().count() == 9
+    restored = refresh.rollback_production(store, day)
+    assert restored.columns == RELEASE_COLUMNS and multiset(restored.collect()) == multiset(release_df(spark, kept).collect())
+    assert store.snapshot_dates() == [day] and store.snapshot(day).count() == 5
+
+
+def test_checks_against_a_snapshot_ignore_production(spark, scratch):
+    store, day = ReleaseStore(spark, scratch), dt.date(2024, 1, 25)
+    store.write_snapshot(release_df(spark, release_rows(100)), day)
+    store.promote(release_df(spark, release_rows(3)))
+    for rows, near in ((104, True), (105, False)):
+        report = refresh.gate_against_snapshot(release_df(spark, release_rows(rows)), store, day, RELEASE_SCHEMA).collect()
+        drift = {r.column_name: r for r in report if r.check_name == "non_null_drift"}
+        assert len(report) == 21 and (drift["id"].observed, drift["id"].baseline, drift["id"].passed) == (rows, 100, near)
+    with pytest.raises(MissingTableError):
+        refresh.gate_against_snapshot(store.production(), store, dt.date(2024, 2, 1), RELEASE_SCHEMA)

@@ -8,7 +8,7 @@ import json
 import duckdb
 import pytest
 
-from conftest import RELEASE_SCHEMA, data_dir, make_inputs, multiset
+from conftest import INPUT_SCHEMAS, RELEASE_SCHEMA, data_dir, make_inputs, multiset
 from worksmith import jobs
 from worksmith.plans import reports
 
@@ -87,3 +87,41 @@ def test_contradictions_are_stored_and_not_chosen(spark, scratch):
     assert multiset((r.table_name, r.key_value) for r in aside) == multiset(
         [("works", None), ("sources", "b"), ("sources", "b"), ("cluster_assignment", "n"), ("cluster_assignment", "n")])
     assert {"merged_id": "n", "cluster_id": None} in [json.loads(r.row) for r in aside]
+
+
+def test_safety_works_outside_ai_count_each_work_once(spark):
+    safe = {"is_ai_safety": True}
+    rows = release(
+        spark, ("a", {**safe, "cluster_id": 1, "is_ai": False}), ("a", {**safe, "cluster_id": 1}), ("b", {**safe, "cluster_id": 1, "is_ai": True}),
+        ("a", {**safe, "cluster_id": 2, "is_ai": True}), ("c", {**safe, "is_ai": False}), ("c", {**safe, "is_ai": False}),
+        (None, {**safe, "cluster_id": 3}), ("d", {"cluster_id": 4, "is_ai": False}), ("e", {"cluster_id": 4, "is_ai_safety": False}))
+    got = multiset(reports.safety_outside_ai(rows).collect())
+    assert got == multiset([(1, 2, 1, 1, 1), (2, 1, 0, 0, 0), (None, 1, 1, 0, 1)])
+
+
+def test_backlog_holds_unscored_groups_with_an_english_work(spark):
+    def detected(key, title, reliable=True):
+        values = {"id": key, "title_success": True, "title_reliable": reliable, "title_label": title}
+        return tuple(values.get(field.name) for field in INPUT_SCHEMAS["lid"])
+
+    scored = ("scored",) + (None,) * (len(INPUT_SCHEMAS["predictions"]) - 1)
+    inputs = make_inputs(spark, {
+        "works": [("en",), ("en",), ("de",), ("unsure",), ("scored en",), ("padded",)],
+        "lid": [detected("en", "ENGLISH"), detected("en", "English"), detected("de", "GERMAN"), detected("unsure", "ENGLISH", False),
+                detected("scored en", "ENGLISH"), detected("padded", "ENGLISH "), detected("left", "ENGLISH")],
+        "sources": [("en", "m", "primary"), ("en", "m", "primary"), ("de", "m", "primary"), ("left", "m", "primary"),
+                    ("unsure", "n", "primary"), ("scored en", "scored", "primary"), ("padded", "p", "primary"),
+                    ("en", None, "primary"), ("en", "other", "Primary"), ("left", "gone", "primary")],
+        "predictions": [scored],
+    })
+    got = reports.scoring_backlog(inputs["works"], inputs["sources"], inputs["predictions"], inputs["lid"]).collect()
+    assert [tuple(r) for r in got] == [("m", 2, 1)]
+
+
+def test_release_rows_are_listed_under_each_clean_doi(spark):
+    works = spark.createDataFrame(
+        [("https://doi.org/10.1/A", "a"), ("10.1/a ", "b"), ("10.1/a", "a"), ("10.2/x", "a"), (" ", "c"), (None, "d"), ("10.3/y", "gone"), ("10.4/z", None)],
+        "doi string, id string")
+    rows = release(spark, ("a", {"cluster_id": 1}), ("a", {"cluster_id": 1}), ("a", {}), ("b", {}), ("c", {}), ("d", {}), (None, {}))
+    got = multiset((r.doi, r.id, r.cluster_id, r.n_works) for r in reports.release_by_doi(works, rows).collect())
+    assert got == multiset([("10.1/a", "a", 1, 2), ("10.1/a", "a", None, 2), ("10.1/a", "b", None, 2), ("10.2/x", "a", 1, 1), ("10.2/x", "a", None, 1)])
