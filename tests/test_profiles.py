@@ -86,6 +86,12 @@ def test_merged_group_sizes_brute_force(spark, seed):
     assert got == want
 
 
+def test_merged_group_sizes_hold_each_source_row_once(spark):
+    _, sources = messy_crosswalk(1)
+    plan = profiles.merged_group_sizes(frames(spark, [], sources)[1])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Expand" not in plan
+
+
 def test_unlinked_and_dangling(spark):
     works = [("w1",), ("w2",), ("w3",), ("w3",), (None,)]
     sources = [("w1", "m1", "primary"), ("w2", None, "primary"), ("w2", "m2", "other"), ("w9", "m9", "primary"),

@@ -252,14 +252,23 @@ def dangling_crosswalk(works: DataFrame, sources: DataFrame, dataset: str = PRIM
 
 
 def merged_group_sizes(sources: DataFrame, dataset: str = PRIMARY) -> DataFrame:
-    """Per merged id: distinct primary works, source rows and distinct datasets sharing it."""
+    """Per merged id: distinct primary works, source rows and distinct datasets sharing it.
+
+    Rows are first counted per merged id, dataset and, in the primary dataset,
+    work, so every other dataset is one row of its merged id.  Asking for both
+    distinct counts at once would copy each row once per count and hold all
+    copies in the tasks' memory.
+    """
+    is_primary = F.col("dataset") == F.lit(dataset)
     return (
         sources.where(F.col("merged_id").isNotNull())
+        .groupBy("merged_id", "dataset", F.when(is_primary, F.col("orig_id")).alias("primary_id"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
         .groupBy("merged_id")
         .agg(
-            F.count_distinct(F.when(F.col("dataset") == F.lit(dataset), F.col("orig_id"))).alias("n_primary_ids"),
-            F.count(F.lit(1)).alias("n_source_rows"),
-            F.count_distinct("dataset").alias("n_datasets"),
+            F.count("primary_id").alias("n_primary_ids"),
+            F.sum("n_rows").alias("n_source_rows"),
+            (F.count_if(~is_primary) + F.max(F.when(is_primary, 1).otherwise(0))).alias("n_datasets"),
         )
     )
 
