@@ -134,6 +134,13 @@ def test_checks_scan_each_table_once(spark):
     assert plan.count("LogicalRDD") == 2
 
 
+def test_validate_release_keeps_one_count_per_key(spark):
+    new = table(spark, [("w1", "en", True, None), ("w2", None, False, True)])
+    plan = quality.validate_release(new, new, COLUMNS, FLAGS)._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=[" in line and "keys=[]" not in line]
+    assert grouped and all(line.count("count(") <= 1 for line in grouped)
+
+
 def test_counts_by_group(spark):
     schema = "day string, id string, lang string, is_a boolean, is_b boolean"
     rows = [("d1", "w1", "en", True, None), ("d1", "w2", None, False, True), ("d2", "w1", "en", None, None)]

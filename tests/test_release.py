@@ -283,6 +283,12 @@ def test_a_failed_publish_leaves_nothing_and_can_be_retried(spark, scratch):
     assert releases.summary().collect() == [("1.0.0", 5)] and releases.next_version() == "1.1.0"
 
 
+def test_a_build_from_one_partition_is_staged_in_several_files(spark, scratch):
+    store, build = ReleaseStore(spark, scratch), release_df(spark, release_rows(5)).coalesce(1)
+    refresh.release_build(store, build, RELEASE_SCHEMA, "1.0.0", dt.date(2024, 1, 1), max_rows_per_file=2, stop_after="stage")
+    assert len(store.staging().inputFiles()) == 3 and store.staging().count() == 5
+
+
 def test_replay_keeps_production_and_versions_between_months(spark, scratch):
     months = [work_metadata(small_inputs(spark, n)) for n in (200, 260, 201, 202)]
     months[3] = months[3].unionByName(months[3].where("id = 'w0'"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["check_name", "column_name", "observed", "baseline", "passed"]
@@ -99,6 +99,32 @@ def check_positive_drift(new: DataFrame, old: DataFrame, flags: Sequence[str], t
     return _drift(_long_counts(new, [], flags), _long_counts(old, [], flags), _TRUE, "positive_drift", tolerance)
 
 
+def _check_counts(df: DataFrame, metrics: Sequence[tuple[str, str]], key: str) -> DataFrame:
+    """One row with the count of every metric and the distinct and non-NULL counts of ``key``.
+
+    An aggregation with a distinct count keeps all other counts once per key in
+    memory.  So each row is taken apart into its key and a string of the metrics
+    that it counts for, of which a table has few, and both are grouped on their own.
+    """
+    counted = F.concat(
+        F.lit(""), *[F.when(F.col(c).isNotNull() if kind == _NN else F.col(c), "1").otherwise("0") for kind, c in metrics]
+    )
+    parts = F.array(
+        F.struct(F.col(key).alias("key"), F.lit(None).alias("counted")),
+        F.struct(F.lit(None).alias("key"), counted.alias("counted")),
+    )
+    groups = df.select(F.inline(parts)).groupBy("key", "counted").agg(F.count(F.lit(1)).alias("n"))
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    return groups.agg(
+        *[rows(F.substring("counted", i, 1) == "1").alias(_metric(*m)) for i, m in enumerate(metrics, 1)],
+        F.count("key").alias(_metric(_DISTINCT, key)),
+        rows(F.col("key").isNotNull()).alias(_metric(_PRESENT, key)),
+    )
+
+
 def validate_release(
     new: DataFrame,
     old: DataFrame,
@@ -121,12 +147,7 @@ def validate_release(
 
     # One aggregation of the new table, turned into one row per check; the
     # uniqueness row carries both of its counts.
-    counts = new.agg(
-        *[F.count(F.col(c)).alias(_metric(_NN, c)) for c in columns],
-        *[F.count_if(F.col(c)).alias(_metric(_TRUE, c)) for c in flags],
-        F.count_distinct(F.col(key)).alias(_metric(_DISTINCT, key)),
-        F.count(F.col(key)).alias(_metric(_PRESENT, key)),
-    )
+    counts = _check_counts(new, [(kind, c) for kind, _, c in checks], key)
     row = F.struct(
         F.lit("unique").alias("check_name"),
         F.lit(key).alias("column_name"),

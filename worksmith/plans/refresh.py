@@ -159,7 +159,7 @@ def release_build(
     # Stage: the build, stored once; later steps read the stored rows.
     staged_path = state.get("stage")
     if staged_path is None or not store.files.exists(staged_path):
-        staged_path = store.write_staging(build)
+        staged_path = store.write_staging(build, max_rows_per_file)
         state.put("stage", staged_path)
     staged = spark.read.parquet(staged_path)
     if done("stage"):

@@ -132,9 +132,12 @@ class ReleaseStore:
 
     # Tables stored as Parquet generations -------------------------------------------------
 
-    def _write(self, gens: Generations, df: DataFrame) -> str:
+    def _write(self, gens: Generations, df: DataFrame, max_rows_per_file: int | None = None) -> str:
         path = gens.next_path()
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if max_rows_per_file:
+            writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
+        writer.parquet(path)
         return path
 
     def _clear_superseded(self, gens: Generations) -> None:
@@ -150,12 +153,14 @@ class ReleaseStore:
             raise MissingTableError(f"no {what} table under {self.root}")
         return self.spark.read.parquet(path)
 
-    def write_staging(self, df: DataFrame) -> str:
+    def write_staging(self, df: DataFrame, max_rows_per_file: int | None = None) -> str:
         """Store ``df`` as the new staging table and return its location.
 
-        An earlier staging table that this object wrote is deleted afterwards.
+        Where ``df`` has its rows in few partitions, ``max_rows_per_file`` lets
+        later steps read them in many tasks.  An earlier staging table that this
+        object wrote is deleted afterwards.
         """
-        path = self._write(self.staging_gens, df)
+        path = self._write(self.staging_gens, df, max_rows_per_file)
         self._made.append(path)
         self._clear_superseded(self.staging_gens)
         return path
