@@ -206,6 +206,12 @@ def test_crosswalk_fanout_top_brute_force(spark, seed, k):
     assert got == [(i + 1, *s) for i, s in enumerate(sizes[:k])]
 
 
+def test_crosswalk_fanout_top_holds_each_source_row_once(spark):
+    _, sources = messy_crosswalk(1)
+    plan = profiles.crosswalk_fanout_top(frames(spark, [], sources)[1])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Expand" not in plan
+
+
 def test_flag_transitions_brute_force(spark):
     rng = random.Random(11)
     schema = "id string, is_a boolean, is_b boolean"
