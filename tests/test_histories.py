@@ -6,7 +6,7 @@ import datetime as dt
 
 from conftest import RELEASE_SCHEMA, SPEC, multiset
 from worksmith.functions.spec import release_schema
-from worksmith.plans.drift import check_against_trend, explain_drift
+from worksmith.plans.drift import check_against_trend, explain_drift, failure_causes
 from worksmith.plans.grouping import regroup_works
 from worksmith.plans.histories import cluster_lineage, fill_snapshot_gaps, subject_trends
 
@@ -52,6 +52,22 @@ def test_the_broadest_segment_explains_a_failed_check(spark):
     assert got == {("positive_drift", "is_ai", "publication_year", 2001, None, None, 0, 20), ("positive_drift", "is_nlp", "", None, None, None, 19, 40)}
 
 
+def test_segments_are_not_shuffled_to_find_causes(spark):
+    checks = "check_name string, column_name string, "
+    segments = spark.createDataFrame(
+        [("positive_drift", "is_ai", 1, 0, 20), ("positive_drift", "is_ai", 2, 30, 30), ("positive_drift", "is_nlp", 1, 0, 20), (None, "is_ai", 1, 0, 20)],
+        checks + "cluster_id long, observed long, baseline long")
+    failed = spark.createDataFrame([("positive_drift", "is_ai", 60, 80), (None, "is_ai", 60, 80)], checks + "all_observed long, all_baseline long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        causes = failure_causes(segments, failed)
+        assert [(r.column_name, r.cluster_id) for r in causes.collect()] == [("is_ai", 1)]
+        assert "Exchange hashpartitioning" not in causes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(threshold)
+
+
 def test_one_faulty_month_does_not_move_the_trend(spark):
     months = {1: 100, 2: 110, 3: 20, 4: 130, 5: 140}
     past = release(spark, [(month, f"w{k}", {"is_ai": True}) for month, count in months.items() for k in range(count)], dated=True)

@@ -44,6 +44,16 @@ def work_attributes(works: DataFrame) -> DataFrame:
     return works.where("id is not null").groupBy("id").agg(agreed("publication_year"), agreed("work_type"))
 
 
+def failure_causes(segments: DataFrame, failed: DataFrame) -> DataFrame:
+    """The rows of ``segments`` without whose works a check in ``failed`` passes.
+
+    ``failed`` has a row per check at most, however large the releases are, so
+    it goes to every task and the many segments stay where they are.
+    """
+    rest = [F.col(f"all_{side}") - F.col(side) for side in ("observed", "baseline")]
+    return segments.join(F.broadcast(failed), ["check_name", "column_name"]).where(_passed(*rest))
+
+
 def explain_drift(new: DataFrame, old: DataFrame, works: DataFrame, schema: T.StructType) -> DataFrame:
     """The segments of works that make drift checks of ``new`` against ``old`` fail.
 
@@ -71,8 +81,7 @@ def explain_drift(new: DataFrame, old: DataFrame, works: DataFrame, schema: T.St
     failed = segments.where((F.col("free") == everything) & ~_passed(F.col("observed"), F.col("baseline"))).select(
         "check_name", "column_name", F.col("observed").alias("all_observed"), F.col("baseline").alias("all_baseline")
     )
-    rest = [F.col(f"all_{side}") - F.col(side) for side in ("observed", "baseline")]
-    causes = segments.where(F.col("free") < everything).join(failed, ["check_name", "column_name"]).where(_passed(*rest)).checkpoint()
+    causes = failure_causes(segments.where(F.col("free") < everything), failed).checkpoint()
 
     broader = causes.select(*[F.col(c).alias(f"broad_{c}") for c in ("check_name", "column_name", "free", *DIMENSIONS)])
     narrows = (F.col("check_name") == F.col("broad_check_name")) & (F.col("column_name") == F.col("broad_column_name"))
