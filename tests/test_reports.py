@@ -89,6 +89,26 @@ def test_contradictions_are_stored_and_not_chosen(spark, scratch):
     assert {"merged_id": "n", "cluster_id": None} in [json.loads(r.row) for r in aside]
 
 
+def test_contradictions_are_looked_up_without_shuffling_their_tables(spark):
+    detected = [("a", True, True, label, None, None, None) for label in ("ENGLISH", "English")]
+    inputs = make_inputs(spark, {
+        "works": [("a",), ("a",), ("b",), (None,), (None,)],
+        "sources": [("a", "m", "primary"), ("b", None, "primary"), ("b", None, "primary"), ("c", None, "primary"), ("c", "m", "primary"), ("c", "n", "primary"),
+                    (None, "m", "primary"), (None, "m", "primary"), (None, "n", "primary")],
+        "lid": [*detected, ("b", *detected[0][1:]), ("b", True, False, "GERMAN", None, None, None), (None, *detected[0][1:])],
+        "chip_predictions": [("m",), ("m",), (None,)],
+    })
+    clean, aside = reports.set_conflicts_aside(inputs)
+    assert {name: multiset(rows.select(*inputs[name].columns[:2]).collect()) for name, rows in clean.items() if name in ("sources", "lid")} == {
+        "sources": multiset([("a", "m"), ("b", None)]), "lid": multiset([("a", True), ("a", True)])}
+    assert multiset(clean["works"].collect()) == multiset([("a",), ("b",)]) and multiset(clean["chip_predictions"].collect()) == multiset([("m",)])
+    assert multiset((r.table_name, r.key_value) for r in aside.collect()) == multiset(
+        [("works", None), *[("sources", "c")] * 3, *[("sources", None)] * 2, *[("lid", "b")] * 2, ("lid", None), ("chip_predictions", None)])
+    # Each table's rows are shuffled after the lookup, to drop repeats, and not before it.
+    plan = aside.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= len(inputs)
+
+
 def test_safety_works_outside_ai_count_each_work_once(spark):
     safe = {"is_ai_safety": True}
     rows = release(

Look up contradictory rows without shuffling every table in conflict_free_release

Symptom: conflict_free_release wrote 388 MB of shuffle data over 0.08 GB of tables and read 483 MB.
Evidence: To set the contradictory rows aside, all rows of each table were shuffled three times: once to compare the rows of a key, once to drop repeats and once to look up the keys that contradict. The clean tables then compared all rows again, with each row held twice.
Fix: The keys of contradictory rows are stored first. Spark sees how many there are and broadcasts them while they are few; it shuffles otherwise. Repeats are dropped after the lookup. Results and stored rows are the same.
Effect: at 1 GB of input CPU 1686 -> 1202 s, shuffle 4.12 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.34 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 875 -> 906 MB; at 6 GB of input CPU 6702 -> 5286 s, shuffle 25.20 -> 14.99 GB, spill 0.00 -> 0.43 GB, read 7.51 -> 8.07 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 858 -> 906 MB; with hot keys, at 1 GB of input CPU 1617 -> 1436 s, shuffle 4.10 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.34 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 875 -> 906 MB.

@@ -23,6 +23,7 @@ from worksmith.plans.works import (
     primary_crosswalk,
     work_metadata,
 )
+from worksmith.session import work_folder
 
 LAST_YEAR = 2025
 YEAR_SPAN = 3
@@ -172,6 +173,9 @@ def set_conflicts_aside(inputs: Mapping[str, DataFrame], dataset: str = PRIMARY)
     Rows contradict each other when they differ but share a key; none of them
     is chosen.  Rows without a key are set aside too, and exact repeats
     collapse.  Detector rows are compared by the labels that they yield.
+
+    The keys of these rows are stored first.  Spark then knows how many there
+    are and shuffles whole tables to look them up only if they are many.
     """
     compared = {
         "works": (inputs["works"].select("id"), "id"),
@@ -182,22 +186,30 @@ def set_conflicts_aside(inputs: Mapping[str, DataFrame], dataset: str = PRIMARY)
             for name in ("predictions", "ai_safety_predictions", "chip_predictions", "llm_predictions", "cluster_assignment")
         },
     }
+    contradictory = []
+    for name, (rows, key) in compared.items():
+        values = F.struct(*[c for c in rows.columns if c != key])
+        keys = rows.groupBy(key).agg(F.min(values).alias("low"), F.max(values).alias("high"))
+        bad = keys.where(F.col(key).isNull() | (F.col("low") != F.col("high")))
+        contradictory.append(bad.select(F.lit(name).alias("table_name"), F.col(key).alias("bad_key")))
+    spark = inputs["works"].sparkSession
+    folder = work_folder(spark, "contradictory-keys")
+    reduce(DataFrame.unionByName, contradictory).hint("rebalance").write.parquet(folder)
+    stored = spark.read.parquet(folder)
+
     clean, aside = {}, []
     for name, (rows, key) in compared.items():
-        row = F.struct(*rows.columns)
-        keys = rows.groupBy(key).agg(F.min(row).alias("low"), F.max(row).alias("high"))
-        sound = F.col(key).isNotNull() & (F.col("low") == F.col("high"))
-        clean[name] = keys.where(sound).select("low.*")
-        bad = keys.where(~sound).select(F.col(key).alias("bad_key"))
+        bad = stored.where(F.col("table_name") == name).select("bad_key")
         aside.append(
-            rows.distinct()
-            .join(bad, F.col(key).eqNullSafe(F.col("bad_key")), "left_semi")
+            rows.join(bad, F.col(key).eqNullSafe(F.col("bad_key")), "left_semi")
+            .distinct()
             .select(
                 F.lit(name).alias("table_name"), F.col(key).alias("key_value"),
-                F.to_json(row, {"ignoreNullFields": "false"}).alias("row"),
+                F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row"),
             )
         )
-    clean["lid"] = inputs["lid"].join(clean["lid"], "id", "left_semi")
+        kept = inputs["lid"] if name == "lid" else rows.distinct()
+        clean[name] = kept.where(F.col(key).isNotNull()).join(bad, F.col(key) == F.col("bad_key"), "left_anti")
     return clean, reduce(DataFrame.unionByName, aside)
 
 
