@@ -25,6 +25,7 @@ BEFORE = {
     ({"works": [("a",), ("b",), ("c",), ("d",), ("e",), (None,), (None,)], "chip_predictions": []}, {"b", "c", None}),
     ({"sources": BEFORE["sources"][1:] + [("e", "m1", "primary"), ("y", "m1", "index_b")], "cluster_assignment": [("m3", None)]}, {"a", "d", "e"}),
     ({"predictions": BEFORE["predictions"] + [("m2", False, False, False, False, False)], "lid": []}, {"c", "e"}),
+    ({"sources": BEFORE["sources"][1:] + [(None, "m2", "primary")], "predictions": []}, {"a", "b", "c"}),
     ({"llm_predictions": [("m9",)]}, set()),
 ])
 def test_only_reached_works_are_replaced(spark, scratch, changes, reached):
@@ -37,6 +38,13 @@ def test_only_reached_works_are_replaced(spark, scratch, changes, reached):
     assert (store.production_path() == old) == (not reached)
 
 
+def test_months_are_compared_with_few_reads_of_the_crosswalk(spark):
+    """Both months' rows are compared, and only this month's links are followed."""
+    before, now = make_inputs(spark, BEFORE), make_inputs(spark, BEFORE)
+    plan = changed_works(before, now)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ExistingRDD[orig_id") == 3
+
+
 def test_scores_that_arrive_late_or_again(spark, scratch):
     """Files arrive over three runs, of which the last opens the store anew."""
     inputs = make_inputs(spark, {**BEFORE, "ai_safety_predictions": [("m1", True), ("m1", True), ("m3", False)], "llm_predictions": [("m1",)]})

@@ -49,7 +49,8 @@ def changed_works(before: Mapping[str, DataFrame], now: Mapping[str, DataFrame],
     moved = reconcile(*links, ["orig_id", "merged_id"]).select(F.col("orig_id").alias("id"))
     labelled = differences("lid", LID_COLUMNS).select("id")
     merged = reduce(DataFrame.unionByName, [differences(name, columns).select("merged_id") for name, columns in MERGED_TABLES.items()])
-    own = moved.unionByName(labelled).unionByName(linked_works(merged.distinct(), links[0].unionByName(links[1])))
+    # A link of the month before that is gone now has its work in ``moved`` already.
+    own = moved.unionByName(labelled).unionByName(linked_works(merged.distinct(), links[1]))
     return own.where("id is not null").unionByName(differences("works", ["id"]).select("id")).distinct()
 
 
@@ -59,17 +60,22 @@ def replace_works(store: ReleaseStore, reached: DataFrame, inputs: Mapping[str,
     The new production is a generation of its own: readers see the old rows or
     the new ones.  If no work is reached, production stays as it is.
     """
-    spark = store.spark
-    folder = work_folder(spark, "reached-works")
-    reached.select(F.col("id").alias("reached_id")).distinct().write.parquet(folder)
-    reached = spark.read.parquet(folder)
+
+    def stored(rows: DataFrame, purpose: str) -> DataFrame:
+        folder = work_folder(store.spark, purpose)
+        rows.write.parquet(folder)
+        return store.spark.read.parquet(folder)
+
+    reached = stored(reached.select(F.col("id").alias("reached_id")).distinct(), "reached-works")
     if reached.isEmpty():
         return store.production()
 
     def of_reached(rows: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
         return rows.join(reached, F.col(key).eqNullSafe(F.col("reached_id")), how)
 
-    crosswalk = of_reached(filter_dataset(inputs["sources"], dataset), "orig_id")
+    # Several parts of the enrichment read these rows; stored, they are looked up only once.
+    links = filter_dataset(inputs["sources"], dataset).select("orig_id", "merged_id", "dataset")
+    crosswalk = stored(of_reached(links, "orig_id"), "reached-links")
     own = {"works": of_reached(inputs["works"], "id"), "sources": crosswalk, "lid": of_reached(inputs["lid"], "id")}
     old = store.production()
     new = work_metadata({**inputs, **own}, dataset).select(*old.columns)
